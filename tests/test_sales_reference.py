@@ -1,0 +1,30 @@
+"""Each sales report matches its reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from kirana.operators.sql import reference_names, reference_sql
+from kirana.plans import reports
+from tests.compare import assert_same_rows
+
+TABLES = ["store_orders", "stores", "products", "order_transactions"]
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_report_matches_reference(spark, sf001, duck, name):
+    df = getattr(reports, name)(spark, sf001)
+    expected = duck.execute(reference_sql(name)).fetchall()
+    cols = [d[0] for d in duck.description]
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected, rel=1e-9, abs_tol=1e-6)
