@@ -68,6 +68,21 @@ def poisson_cdf(mean_col: Column, terms: int = 64) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(terms - 1)), start, step)["cdf"]
 
 
-def poisson_from_cdf(cdf: Column, u: Column) -> Column:
-    """Inverse-CDF Poisson draw: the number of cumulative probabilities below ``u``."""
-    return F.size(F.filter(cdf, lambda c: c < u)).cast("int")
+def with_poisson_draw(df, cdf: str, u: str, out: str, terms: int = 64):
+    """Add ``out``, the inverse-CDF Poisson draw: how many entries of ``cdf`` are below ``u``.
+
+    A binary search over the increasing ``cdf`` array, one projection per
+    halving step, so the draw is a handful of ``element_at`` comparisons in
+    generated code instead of a lambda evaluated for every array element.
+    ``terms`` is the array length.
+    """
+    step = 1
+    while step * 2 <= terms:
+        step *= 2
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        probe = F.col(out) + F.lit(step)
+        below = F.coalesce(F.element_at(F.col(cdf), probe) < F.col(u), F.lit(False))
+        df = df.withColumn(out, F.col(out) + F.when((probe <= F.lit(terms)) & below, F.lit(step)).otherwise(F.lit(0)))
+        step //= 2
+    return df.withColumn(out, F.col(out).cast("int"))

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.draws import normal, poisson_cdf, poisson_from_cdf, uniform, uniform_between, uniform_int
+from kirana.functions.draws import normal, poisson_cdf, uniform, uniform_between, uniform_int, with_poisson_draw
 from kirana.operators.base import unique_products
 from kirana.operators.ids import assign_ids
 from kirana.schema import MAX_MULTIPLIER, WINDOW_END, WINDOW_START
@@ -139,11 +139,13 @@ def order_lines(
         "store_id",
         "order_date",
         F.col("line").cast("int").alias("line"),
+        "_cdf",
         F.floor(uniform(seed, "line_product", *keys) * F.col("_products")).cast("long").alias("_ordinal"),
-        F.greatest(F.lit(1), poisson_from_cdf(F.col("_cdf"), uniform(seed, "line_quantity", *keys))).alias("quantity"),
+        uniform(seed, "line_quantity", *keys).alias("_u"),
     )
+    lines = with_poisson_draw(lines, "_cdf", "_u", "_draw")
     return lines.join(numbered.select("_ordinal", "product_id"), "_ordinal").select(
-        "store_id", "order_date", "line", "product_id", F.col("quantity").cast("int").alias("quantity")
+        "store_id", "order_date", "line", "product_id", F.greatest(F.lit(1), F.col("_draw")).cast("int").alias("quantity")
     )
 
 
