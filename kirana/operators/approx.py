@@ -25,7 +25,7 @@ def approx_format_percentiles(
     o: DataFrame, s: DataFrame, types: Sequence[str] = ("Mobile", "Supermarket", "Hypermarket"), accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate quartiles of order value per format and multiplier; counts exact."""
-    lines = with_stores(o, s.where(F.col("store_type").isin(list(types))), *FORMAT_KEYS)
+    lines = with_stores(o, s, *FORMAT_KEYS).where(F.col("store_type").isin(list(types)))
     q = F.percentile_approx("total_value", [0.25, 0.5, 0.75], accuracy)
     g = lines.groupBy(*FORMAT_KEYS).agg(F.count(F.lit(1)).alias("total_orders"), q.alias("_q"))
     return g.select(

@@ -15,6 +15,7 @@ holds one row per ``order_id``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +43,24 @@ def valid_orders(
     start: dt.date = WINDOW_START,
     end: dt.date = WINDOW_END,
     deduplicate: bool = True,
+    store_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Valid order lines, one row per ``order_id``.
 
-    ``stores`` is used only for its ``store_id`` column, through a left semi
-    join; Spark broadcasts it when its estimated size is under the broadcast
-    threshold and falls back to a sort-merge semi join otherwise.
+    The store reference is checked with a join to ``stores``: a left semi
+    join, or an inner join that also attaches ``store_columns`` when a
+    report needs store attributes anyway (one join instead of two).  Spark
+    broadcasts the store table while its estimated size is under the
+    broadcast threshold and sort-merges otherwise.  The join comes after the
+    de-duplication, which is equivalent because copies are identical.
     """
-    kept = orders.where(order_rules(start, end)).join(stores.select("store_id"), "store_id", "left_semi")
-    kept = kept.select(*orders.columns)
-    return kept.dropDuplicates(["order_id"]) if deduplicate else kept
+    kept = orders.where(order_rules(start, end))
+    if deduplicate:
+        kept = kept.dropDuplicates(["order_id"])
+    if store_columns:
+        joined = kept.join(stores.select("store_id", *store_columns), "store_id")
+        return joined.select(*orders.columns, *store_columns)
+    return kept.join(stores.select("store_id"), "store_id", "left_semi").select(*orders.columns)
 
 
 def unique_products(products: DataFrame) -> DataFrame:
@@ -60,8 +69,15 @@ def unique_products(products: DataFrame) -> DataFrame:
 
 
 def with_stores(orders: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
-    """Attach store attributes to order lines by ``store_id`` (inner join)."""
-    return orders.join(stores.select("store_id", *columns), "store_id")
+    """Attach store attributes to order lines by ``store_id`` (inner join).
+
+    Columns the lines already carry (see ``valid_orders(store_columns=...)``)
+    are not joined again.
+    """
+    missing = [c for c in columns if c not in orders.columns]
+    if not missing:
+        return orders
+    return orders.join(stores.select("store_id", *missing), "store_id")
 
 
 def with_products(orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:

@@ -181,7 +181,7 @@ def cap_by_day(orders: DataFrame, limit, already: int = 0) -> DataFrame:
         days = days.crossJoin(limit.select(F.col("limit").alias("_limit"))).where(F.col("_before") < F.col("_limit"))
     else:
         days = days.where(F.col("_before") < F.lit(int(limit)))
-    return orders.join(days.select("order_date"), "order_date", "left_semi")
+    return orders.join(days.select("order_date"), "order_date", "left_semi").select(*orders.columns)
 
 
 def half_count_limit(orders: DataFrame) -> DataFrame:

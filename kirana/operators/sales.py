@@ -224,7 +224,7 @@ def exact_quartiles(lines: DataFrame, keys: Sequence[str], value: str = "total_v
 
 def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Stores, orders, revenue, spread and exact quartiles for chosen formats."""
-    lines = with_stores(o, s.where(F.col("store_type").isin(list(types))), *FORMAT_KEYS)
+    lines = with_stores(o, s, *FORMAT_KEYS).where(F.col("store_type").isin(list(types)))
     g = lines.groupBy(*FORMAT_KEYS).agg(
         F.count_distinct("store_id").alias("store_count"),
         F.count(F.lit(1)).alias("total_orders"),
@@ -562,25 +562,25 @@ def category_affinity(o: DataFrame, p: DataFrame, n: int = 50) -> DataFrame:
 
     Each basket is reduced to its sorted set of categories, and baskets are
     then counted per distinct set.  Pairs are expanded only from those few
-    distinct sets, never per basket, and the denominator counts every
-    basket, including ones whose products are all unknown.
+    distinct sets, never per basket, and the denominator (a window total over
+    the distinct sets) counts every basket, including ones whose products are
+    all unknown.
     """
     lines = o.select("store_id", "order_date", "product_id").join(
         p.select("product_id", "category"), "product_id", "left"
     )
     baskets = lines.groupBy("store_id", "order_date").agg(F.array_sort(F.collect_set("category")).alias("cats"))
     sets = baskets.groupBy("cats").agg(F.count(F.lit(1)).alias("baskets"))
+    sets = sets.select("cats", "baskets", F.sum("baskets").over(Window.partitionBy()).alias("_all"))
     pairs = (
-        sets.select("baskets", F.posexplode("cats").alias("i", "category_1"), "cats")
-        .select("baskets", "i", "category_1", F.posexplode("cats").alias("j", "category_2"))
+        sets.select("baskets", "_all", F.posexplode("cats").alias("i", "category_1"), "cats")
+        .select("baskets", "_all", "i", "category_1", F.posexplode("cats").alias("j", "category_2"))
         .where(F.col("i") < F.col("j"))
         .groupBy("category_1", "category_2")
-        .agg(F.sum("baskets").alias("co_occurrence_count"))
+        .agg(F.sum("baskets").alias("co_occurrence_count"), F.first("_all").alias("_all"))
     )
-    total = sets.agg(F.sum("baskets").alias("_all"))
     return (
-        pairs.crossJoin(total)
-        .select(
+        pairs.select(
             "category_1",
             "category_2",
             "co_occurrence_count",

@@ -1,9 +1,10 @@
-"""Reference SQL for the sales reports, written for DuckDB over the stored tables.
+"""Reference SQL for the jobs, written for DuckDB over the stored tables.
 
-Each ``NAME.sql`` states in plain SQL what the report of the same name
-returns; the test suite runs it over the Parquet tables (as views named
-``store_orders``, ``stores``, ``products`` and ``order_transactions``) and
-compares it with the Spark plan.  Percentages use integer cents so that
+Each ``NAME.sql`` states in plain SQL what the job of the same name returns
+with its default parameters; the test suite runs it over the Parquet tables
+(as views named ``store_orders``, ``stores``, ``products``,
+``order_transactions`` and ``brand_rules``) and compares it with the Spark
+plan.  Percentages use integer cents so that
 rounding half up is exact in both engines.
 """
 
@@ -15,10 +16,10 @@ _HERE = Path(__file__).parent
 
 
 def reference_names() -> list[str]:
-    """Names of the reports that have reference SQL."""
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of one report."""
+    """The reference SQL of one job."""
     return (_HERE / f"{name}.sql").read_text()

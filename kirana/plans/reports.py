@@ -15,15 +15,19 @@ from kirana.operators.base import unique_products, valid_orders
 from kirana.sources.tables import Dataset
 
 
-def sales_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(valid orders, stores, de-duplicated products) of a dataset folder."""
+def sales_inputs(spark: SparkSession, folder: str, *store_columns: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(valid orders, stores, de-duplicated products) of a dataset folder.
+
+    ``store_columns`` are attached to the orders by the same join that checks
+    the store reference.
+    """
     d = Dataset(spark, folder)
     stores = d.stores
-    return valid_orders(d.store_orders, stores), stores, unique_products(d.products)
+    return valid_orders(d.store_orders, stores, store_columns=store_columns), stores, unique_products(d.products)
 
 
 def sales_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
-    o, s, _ = sales_inputs(spark, folder)
+    o, s, _ = sales_inputs(spark, folder, *sales.FORMAT_KEYS)
     return sales.sales_by_store_type(o, s)
 
 
@@ -38,7 +42,7 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_value_by_type_category(spark: SparkSession, folder: str) -> DataFrame:
-    o, s, p = sales_inputs(spark, folder)
+    o, s, p = sales_inputs(spark, folder, "store_type")
     return sales.order_value_by_type_category(o, s, p)
 
 
@@ -53,7 +57,7 @@ def brand_category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_comparison(spark: SparkSession, folder: str, types=sales.DEFAULT_FORMATS) -> DataFrame:
-    o, s, _ = sales_inputs(spark, folder)
+    o, s, _ = sales_inputs(spark, folder, *sales.FORMAT_KEYS)
     return sales.format_comparison(o, s, types)
 
 
@@ -63,7 +67,7 @@ def quarterly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_penetration(spark: SparkSession, folder: str) -> DataFrame:
-    o, s, p = sales_inputs(spark, folder)
+    o, s, p = sales_inputs(spark, folder, "store_type")
     return sales.category_penetration(o, s, p)
 
 
@@ -92,7 +96,7 @@ def product_velocity(spark: SparkSession, folder: str, min_orders: int = 10, n:
 
 
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
-    o, s, p = sales_inputs(spark, folder)
+    o, s, p = sales_inputs(spark, folder, "region", "state")
     return sales.regional_performance(o, s, p)
 
 
@@ -112,7 +116,7 @@ def category_affinity(spark: SparkSession, folder: str, n: int = 50) -> DataFram
 
 
 def top_products_per_type(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    o, s, p = sales_inputs(spark, folder)
+    o, s, p = sales_inputs(spark, folder, "store_type")
     return sales.top_products_per_type(o, s, p, k)
 
 
@@ -132,7 +136,7 @@ def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_type_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    o, s, _ = sales_inputs(spark, folder)
+    o, s, _ = sales_inputs(spark, folder, "store_type")
     return sales.store_type_revenue(o, s)
 
 
@@ -147,7 +151,7 @@ def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    o, s, _ = sales_inputs(spark, folder)
+    o, s, _ = sales_inputs(spark, folder, "state", "city")
     return sales.city_revenue(o, s)
 
 

@@ -1,4 +1,4 @@
-"""Each sales report matches its reference SQL run by DuckDB over the same tables."""
+"""Each job with reference SQL returns exactly what that SQL returns in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,17 @@ import duckdb
 import pytest
 
 from kirana.operators.sql import reference_names, reference_sql
-from kirana.plans import reports
+from kirana.plans import audit, building, loading, reports
 from tests.compare import assert_same_rows
 
-TABLES = ["store_orders", "stores", "products", "order_transactions"]
+TABLES = ["store_orders", "stores", "products", "order_transactions", "brand_rules"]
+
+
+def job(name):
+    for module in (reports, audit, loading, building):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +29,8 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("name", reference_names())
-def test_report_matches_reference(spark, sf001, duck, name):
-    df = getattr(reports, name)(spark, sf001)
+def test_job_matches_reference_sql(spark, sf001, duck, name):
+    df = job(name)(spark, sf001)
     expected = duck.execute(reference_sql(name)).fetchall()
     cols = [d[0] for d in duck.description]
     assert df.columns == cols
