@@ -26,14 +26,15 @@ from kirana.schema import WINDOW_END, WINDOW_START
 def order_rules(start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> Column:
     """The row-level order rules (everything but the store reference).
 
-    A NULL in a checked column breaks the rule, so the expression is
-    NULL-safe: it is true only when every rule holds.
+    A plain conjunction of comparisons, so Spark pushes it into the Parquet
+    scan as row-group filters.  Used as a filter, a NULL in a checked column
+    drops the row, which is the rule: NULL never passes.
     """
-    return F.coalesce(
+    return (
         (F.col("quantity") >= 1)
         & (F.col("total_value") > 0)
-        & F.col("order_date").between(F.lit(start), F.lit(end)),
-        F.lit(False),
+        & (F.col("order_date") >= F.lit(start))
+        & (F.col("order_date") <= F.lit(end))
     )
 
 

@@ -125,35 +125,48 @@ def order_lines(
     ``quantity = max(1, Poisson(8 x multiplier))`` with the store's stored
     multiplier.  Products are drawn with replacement through a dense ordinal,
     so the draw needs only an equi-join, not a scan of the catalog per line.
+    Other calendar columns (such as a day rank) are carried through.
     """
+    extra = [c for c in calendar.columns if c not in ("store_id", "order_date", "cycle_days")]
     numbered = numbered_products(products)
     n_products = numbered.agg(F.count(F.lit(1)).alias("_products"))
-    days = calendar.join(stores.select("store_id", "avg_sales_multiplier"), "store_id").join(
+    # The calendar is 1/per_cycle the size of the lines; spreading it over the
+    # shuffle partitions first makes the line expansion run on every task
+    # even when the store table is a single file.
+    spread = calendar.repartition(int(calendar.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store_id", "order_date")
+    days = spread.join(stores.select("store_id", "avg_sales_multiplier"), "store_id").join(
         F.broadcast(poisson_table(stores)), "avg_sales_multiplier"
     )
     lines = days.select(
-        "store_id", "order_date", "_cdf", F.explode(F.sequence(F.lit(1), F.lit(per_cycle))).alias("line")
+        "store_id", "order_date", *extra, "_cdf", F.explode(F.sequence(F.lit(1), F.lit(per_cycle))).alias("line")
     ).crossJoin(F.broadcast(n_products))
     keys = ("store_id", "order_date", "line")
     lines = lines.select(
         "store_id",
         "order_date",
         F.col("line").cast("int").alias("line"),
+        *extra,
         "_cdf",
         F.floor(uniform(seed, "line_product", *keys) * F.col("_products")).cast("long").alias("_ordinal"),
         uniform(seed, "line_quantity", *keys).alias("_u"),
     )
     lines = with_poisson_draw(lines, "_cdf", "_u", "_draw")
     return lines.join(numbered.select("_ordinal", "product_id"), "_ordinal").select(
-        "store_id", "order_date", "line", "product_id", F.greatest(F.lit(1), F.col("_draw")).cast("int").alias("quantity")
+        "store_id",
+        "order_date",
+        "line",
+        "product_id",
+        F.greatest(F.lit(1), F.col("_draw")).cast("int").alias("quantity"),
+        *extra,
     )
 
 
 def price_orders(lines: DataFrame, products: DataFrame, stores: DataFrame, seed: int = 42) -> DataFrame:
     """``total_value = round(quantity x unit_price x U(0.85, 1.15) x multiplier, 2)``.
 
-    Lines whose product has no price drop out.
+    Lines whose product has no price drop out; other line columns are kept.
     """
+    extra = [c for c in lines.columns if c not in ("store_id", "order_date", "line", "product_id", "quantity")]
     p = unique_products(products).where(F.col("unit_price").isNotNull()).select("product_id", "unit_price")
     priced = lines.join(p, "product_id").join(stores.select("store_id", "avg_sales_multiplier"), "store_id")
     u = uniform_between(0.85, 1.15, seed, "line_discount", "store_id", "order_date", "line")
@@ -164,17 +177,20 @@ def price_orders(lines: DataFrame, products: DataFrame, stores: DataFrame, seed:
         * F.col("avg_sales_multiplier").cast("double")
     )
     total = F.greatest(F.round(value, 2), F.lit(0.01)).cast("decimal(12,2)")
-    return priced.select("store_id", "order_date", "line", "product_id", "quantity", total.alias("total_value"))
+    return priced.select("store_id", "order_date", "line", "product_id", "quantity", total.alias("total_value"), *extra)
 
 
-def cap_by_day(orders: DataFrame, limit, already: int = 0) -> DataFrame:
+def cap_by_day(orders: DataFrame, limit, already: int = 0, weight: str | None = None) -> DataFrame:
     """Keep whole days while the count of orders on earlier days is below ``limit``.
 
     ``limit`` is an int or a one-row DataFrame with a ``limit`` column;
-    ``already`` counts orders kept before the first day of ``orders``.  Only
-    per-day counts (one row per date) are windowed.
+    ``already`` counts orders kept before the first day of ``orders``;
+    ``weight`` names a column holding how many orders each row stands for
+    (for capping a calendar of store-days before lines exist).  Only per-day
+    counts (one row per date) are windowed.
     """
-    per_day = orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    per_day = orders.groupBy("order_date").agg(n.alias("_n"))
     before = F.sum("_n").over(Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1))
     days = per_day.select("order_date", (F.coalesce(before, F.lit(0)) + F.lit(already)).alias("_before"))
     if isinstance(limit, DataFrame):

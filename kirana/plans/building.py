@@ -221,16 +221,26 @@ def generated_orders(
 ) -> DataFrame:
     """The order table of a build, optionally only the days from ``from_date`` on.
 
-    ``first_id`` and ``kept_before`` continue the id sequence and the day cap
-    of the rows before ``from_date``, so a partial rebuild equals the same
-    days of a whole build.
+    Every store-day has exactly ``per_cycle`` lines, so ids are numbered on
+    the small calendar of store-days, not on the lines: a line's id is
+    ``first_id + per_cycle x (store-days before its own) + line - 1``.  The
+    day cap is applied to the calendar the same way.  ``first_id`` and
+    ``kept_before`` continue the id sequence and the cap of the rows before
+    ``from_date``, so a partial rebuild equals the same days of a whole build.
     """
-    priced = priced_lines(stores, products, start, end, per_cycle, seed)
+    cal = facts.replenishment_calendar(stores, start, end, seed)
     if from_date is not None:
-        priced = priced.where(F.col("order_date") >= F.lit(from_date))
+        cal = cal.where(F.col("order_date") >= F.lit(from_date))
     if limit is not None:
-        priced = facts.cap_by_day(priced, limit, already=kept_before)
-    return facts.order_table(facts.number_orders(priced, first_id))
+        weighted = cal.withColumn("_lines", F.lit(per_cycle))
+        cal = facts.cap_by_day(weighted, limit, already=kept_before, weight="_lines").drop("_lines")
+    ranked = assign_ids(cal, ["order_date", "store_id"], id_col="_day_rank", start=0)
+    lines = facts.order_lines(ranked, stores, products, per_cycle, seed)
+    priced = facts.price_orders(lines, products, stores, seed)
+    numbered = priced.withColumn(
+        "order_id", (F.lit(first_id) + F.col("_day_rank") * F.lit(per_cycle) + F.col("line") - 1).cast("long")
+    )
+    return facts.order_table(numbered)
 
 
 def order_report(orders: DataFrame, stores: DataFrame) -> list:
@@ -321,9 +331,10 @@ def _expected_size(stores, products, start, end, per_cycle, limit, seed) -> tupl
         cal = facts.replenishment_calendar(stores, start, end, seed)
         row = cal.agg(F.count(F.lit(1)).alias("n"), F.max("order_date").alias("last")).first()
         return row["n"] * per_cycle, row["last"]
-    capped = facts.cap_by_day(priced_lines(stores, products, start, end, per_cycle, seed), limit)
-    row = capped.agg(F.count(F.lit(1)).alias("n"), F.max("order_date").alias("last")).first()
-    return row["n"], row["last"]
+    cal = facts.replenishment_calendar(stores, start, end, seed).withColumn("_lines", F.lit(per_cycle))
+    capped = facts.cap_by_day(cal, limit, weight="_lines")
+    row = capped.agg(F.sum("_lines").alias("n"), F.max("order_date").alias("last")).first()
+    return row["n"] or 0, row["last"]
 
 
 def _ids_complete(written: DataFrame, n: int) -> bool:
