@@ -741,31 +741,67 @@ def period_change(o: DataFrame, grain: str = "day") -> DataFrame:
 def transaction_audit(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
     """Per month: transactions per order, orders with too few or too many, and orphans.
 
-    Transactions are counted per ``order_id`` and joined to the valid orders,
-    which are already hash-partitioned by ``order_id`` after de-duplication,
-    so the join adds no shuffle on the order side.
+    One pass over each fact: transactions are hash-partitioned by
+    ``order_id`` and counted per (order_id, month), which also bounds a hot
+    or NULL ``order_id`` to one row per month; the valid orders are already
+    partitioned by ``order_id`` after de-duplication.  The two are unioned and
+    grouped by ``order_id``, giving each order its transaction count and each
+    orphan id its months; both become rows of one monthly aggregate.
     """
-    per_order = t.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    owned = o.select("order_id", "order_date").join(per_order, "order_id", "left").fillna(0, ["_n"])
-    monthly = owned.groupBy(month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("_n").cast("bigint").alias("transactions"),
-        F.count_if(F.col("_n") < copies).alias("orders_short"),
-        F.count_if(F.col("_n") > copies).alias("orders_over"),
-    )
-    orphans = (
-        t.select("order_id", "date")
-        .join(o.select("order_id"), "order_id", "left_anti")
-        .groupBy(month_start("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("orphan_transactions"))
-    )
-    out = monthly.join(orphans, "month", "full")
-    return out.select(
+    per_key = (
+        t.select("order_id", month_start("date").alias("_tm"))
+        .repartition("order_id")
+        .groupBy("order_id", "_tm")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    orders = o.select(
+        "order_id",
+        month_start("order_date").alias("month"),
+        F.lit(True).alias("_valid"),
+        F.lit(None).cast("date").alias("_tm"),
+        F.lit(None).cast("long").alias("_n"),
+    )
+    keyed = per_key.select(
+        "order_id",
+        F.lit(None).cast("date").alias("month"),
+        F.lit(None).cast("boolean").alias("_valid"),
+        "_tm",
+        F.col("_n").cast("long").alias("_n"),
+    )
+    both = orders.unionByName(keyed)
+    orphan = F.col("_tm").isNotNull()
+    per_order = both.groupBy("order_id").agg(
+        F.max("_valid").alias("_valid"),
+        F.max("month").alias("month"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_owned"),
+        F.collect_list(F.when(orphan, F.struct(F.col("_tm").alias("m"), F.col("_n").alias("n")))).alias("_orphans"),
+    )
+
+    def row(month, orders_, tx, short, over, orphans):
+        return F.struct(
+            month.alias("month"),
+            orders_.cast("long").alias("orders"),
+            tx.cast("long").alias("transactions"),
+            short.cast("long").alias("orders_short"),
+            over.cast("long").alias("orders_over"),
+            orphans.cast("long").alias("orphan_transactions"),
+        )
+
+    n = F.col("_owned")
+    owned = row(F.col("month"), F.lit(1), n, n < copies, n > copies, F.lit(0))
+    orphans = F.transform("_orphans", lambda x: row(x["m"], F.lit(0), F.lit(0), F.lit(False), F.lit(False), x["n"]))
+    rows = per_order.select(
+        F.explode(F.when(F.col("_valid"), F.array(owned)).otherwise(orphans)).alias("r")
+    ).select("r.*")
+    monthly = rows.groupBy("month").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("orders", "transactions", "orders_short", "orders_over", "orphan_transactions")]
+    )
+    return monthly.select(
         "month",
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
-        mean(F.coalesce("transactions", F.lit(0)), F.coalesce("orders", F.lit(0))).alias("ratio"),
-        F.coalesce("orders_short", F.lit(0)).cast("bigint").alias("orders_short"),
-        F.coalesce("orders_over", F.lit(0)).cast("bigint").alias("orders_over"),
-        F.coalesce("orphan_transactions", F.lit(0)).cast("bigint").alias("orphan_transactions"),
+        "orders",
+        "transactions",
+        mean("transactions", "orders").alias("ratio"),
+        "orders_short",
+        "orders_over",
+        "orphan_transactions",
     ).orderBy("month")
