@@ -388,3 +388,37 @@ def duplicate_order_rows(orders: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("total_rows"),
     )
     return per_day.where(F.col("repeated_orders") > 0).orderBy("order_date")
+
+
+def store_cycle_adherence(valid: DataFrame, stores: DataFrame) -> DataFrame:
+    """How closely each store's order days follow its replenishment cycle.
+
+    Order days are reduced to distinct (store, date) pairs first, so a store
+    holding many lines is combined map-side.  Counting from a store's first
+    order day, every ``cycle_days``-th day up to its last order day is
+    expected; ``missed_days`` are expected days without orders and
+    ``off_cycle_days`` are order days between cycle days.
+    """
+    days = valid.select("store_id", "order_date").distinct()
+    first = days.groupBy("store_id").agg(F.min("order_date").alias("first_order_date"))
+    s = stores.select("store_id", "store_type", "cycle_days")
+    marked = days.join(first, "store_id").join(s, "store_id").withColumn(
+        "_on", F.pmod(F.datediff("order_date", "first_order_date"), F.col("cycle_days")) == 0
+    )
+    g = marked.groupBy("store_id", "store_type", "cycle_days", "first_order_date").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("order_days"),
+        F.count_if("_on").alias("_on_days"),
+    )
+    expected = (F.floor(F.datediff("last_order_date", "first_order_date") / F.col("cycle_days")) + 1).cast("bigint")
+    return g.select(
+        "store_id",
+        "store_type",
+        "cycle_days",
+        "first_order_date",
+        "last_order_date",
+        "order_days",
+        expected.alias("expected_days"),
+        (expected - F.col("_on_days")).cast("bigint").alias("missed_days"),
+        (F.col("order_days") - F.col("_on_days")).cast("bigint").alias("off_cycle_days"),
+    ).orderBy(F.desc("missed_days"), "store_id")

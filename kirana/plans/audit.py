@@ -74,6 +74,11 @@ def order_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.order_summary(valid_orders(d.store_orders, d.stores), d.stores)
 
 
+def store_cycle_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return quality.store_cycle_adherence(valid_orders(d.store_orders, d.stores), d.stores)
+
+
 def catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.catalog_summary(Dataset(spark, folder).products)
 

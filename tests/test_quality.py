@@ -162,3 +162,30 @@ def test_audit_reports_every_failure_and_overall(spark):
     assert rows[("invalid_measures", "quantity")] is False
     assert rows[("order_date_coverage", None)] is False
     assert rows[("overall", None)] is False
+
+
+def test_cycle_adherence_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(5)
+    s = stores_df(spark, [store(1, "Large", 5, "1.00"), store(2, "Mobile", 7, "0.40"), store(3, "Supermarket", 6, "1.50")])
+    rows, oid = [], 0
+    base = dt.date(2024, 1, 1)
+    for sid, cycle in [(1, 5), (2, 7), (3, 6)]:
+        for k in range(12):
+            if rng.random() < 0.8:
+                for _ in range(rng.randint(1, 3)):
+                    oid += 1
+                    rows.append(order(oid, sid, day=base + dt.timedelta(days=3 * sid + k * cycle)))
+        oid += 1
+        rows.append(order(oid, sid, day=base + dt.timedelta(days=3 * sid + 2)))
+    got = {r["store_id"]: r for r in quality.store_cycle_adherence(orders_df(spark, rows), s).collect()}
+    for sid, cycle in [(1, 5), (2, 7), (3, 6)]:
+        days = sorted({r[3] for r in rows if r[1] == sid})
+        first, last = days[0], days[-1]
+        on = [d for d in days if (d - first).days % cycle == 0]
+        expected = (last - first).days // cycle + 1
+        r = got[sid]
+        assert (r["order_days"], r["expected_days"], r["missed_days"], r["off_cycle_days"]) == (
+            len(days), expected, expected - len(on), len(days) - len(on)
+        )
