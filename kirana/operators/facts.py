@@ -1,7 +1,6 @@
 """Building the store network, replenishment orders and transactions.
 
-The reference process simulated orders day by day in one Python loop.  Here
-each step is a table-to-table plan: formats and places become stores; stores
+Each step is a table-to-table plan: formats and places become stores; stores
 become a replenishment calendar; calendar days become order lines with
 keyed random products and quantities; lines are priced, numbered and
 optionally capped at whole days; valid orders become transactions.  Every

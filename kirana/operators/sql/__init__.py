@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the stored tables.
+"""SQL stating what each job returns, written for DuckDB over the stored tables.
 
 Each ``NAME.sql`` states in plain SQL what the job of the same name returns
 with its default parameters; the test suite runs it over the Parquet tables
@@ -15,11 +15,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def sql_names() -> list[str]:
+    """Names of the jobs that have SQL stating their result."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of one job."""
+def job_sql(name: str) -> str:
+    """The SQL stating one job's result."""
     return (_HERE / f"{name}.sql").read_text()

@@ -1,11 +1,11 @@
-"""Each job with reference SQL returns exactly what that SQL returns in DuckDB over the same tables."""
+"""Each job with SQL stating its result returns exactly what that SQL returns in DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import duckdb
 import pytest
 
-from kirana.operators.sql import reference_names, reference_sql
+from kirana.operators.sql import sql_names, job_sql
 from kirana.plans import audit, building, loading, reports
 from tests.compare import assert_same_rows
 
@@ -28,10 +28,10 @@ def duck(sf001):
     con.close()
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+@pytest.mark.parametrize("name", sql_names())
+def test_job_matches_job_sql(spark, sf001, duck, name):
     df = job(name)(spark, sf001)
-    expected = duck.execute(reference_sql(name)).fetchall()
+    expected = duck.execute(job_sql(name)).fetchall()
     cols = [d[0] for d in duck.description]
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, rel=1e-9, abs_tol=1e-6)
