@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.measures import month_start
-from kirana.operators.base import with_stores
+from kirana.operators.base import ordered, with_stores
 
 FORMAT_KEYS = ["store_type", "cycle_days", "avg_sales_multiplier"]
 
@@ -34,7 +34,7 @@ def approx_format_percentiles(
         F.col("_q")[0].cast("decimal(12,2)").alias("p25_order_value"),
         F.col("_q")[1].cast("decimal(12,2)").alias("median_order_value"),
         F.col("_q")[2].cast("decimal(12,2)").alias("p75_order_value"),
-    ).orderBy(*FORMAT_KEYS)
+    ).transform(ordered(*FORMAT_KEYS))
 
 
 def approx_monthly_reach(o: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -49,4 +49,4 @@ def approx_monthly_reach(o: DataFrame, rsd: float = 0.01) -> DataFrame:
         "orders",
         F.greatest(F.col("_stores"), F.lit(1)).cast("bigint").alias("approx_active_stores"),
         F.greatest(F.col("_products"), F.lit(1)).cast("bigint").alias("approx_unique_products"),
-    ).orderBy("month")
+    ).transform(ordered("month"))

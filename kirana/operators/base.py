@@ -84,3 +84,14 @@ def with_stores(orders: DataFrame, stores: DataFrame, *columns: str) -> DataFram
 def with_products(orders: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Attach product attributes by ``product_id``; unknown products drop out."""
     return orders.join(products.select("product_id", *columns), "product_id")
+
+
+def ordered(*cols):
+    """Sort a small final result on one partition: ``df.transform(ordered(...))``.
+
+    Report results are aggregates bounded by the dimensions (days, months,
+    formats, brands), so moving them to a single partition is cheap, and it
+    spares the sampling job of a range-partitioned global sort.  The
+    aggregation before it keeps all of its parallelism.
+    """
+    return lambda df: df.repartition(1).orderBy(*cols)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.measures import mean
-from kirana.operators.base import unique_products
+from kirana.operators.base import ordered, unique_products
 from kirana.schema import WINDOW_END, WINDOW_START
 
 MIN_PRODUCTS = 100_000
@@ -221,7 +221,7 @@ def order_summary(valid: DataFrame, stores: DataFrame) -> DataFrame:
     )
     return g.select(
         "store_type", "orders", "first_date", "last_date", mean("_rev", "orders").alias("avg_order_value")
-    ).orderBy(F.desc("avg_order_value"), "store_type")
+    ).transform(ordered(F.desc("avg_order_value"), "store_type"))
 
 
 def catalog_summary(products: DataFrame) -> DataFrame:
@@ -231,9 +231,9 @@ def catalog_summary(products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("skus"), F.count_distinct("psku_code").alias("families"))
     )
-    return g.select("category", "skus", "families", mean("skus", "families").alias("skus_per_family")).orderBy(
+    return g.select("category", "skus", "families", mean("skus", "families").alias("skus_per_family")).transform(ordered(
         F.desc("skus"), "category"
-    )
+    ))
 
 
 def _finding(df: DataFrame, check: str, subject, observed, expected, passed) -> DataFrame:
@@ -387,7 +387,7 @@ def duplicate_order_rows(orders: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1).otherwise(0)).cast("bigint").alias("extra_rows"),
         F.sum("_n").cast("bigint").alias("total_rows"),
     )
-    return per_day.where(F.col("repeated_orders") > 0).orderBy("order_date")
+    return per_day.where(F.col("repeated_orders") > 0).transform(ordered("order_date"))
 
 
 def store_cycle_adherence(valid: DataFrame, stores: DataFrame) -> DataFrame:
@@ -421,4 +421,4 @@ def store_cycle_adherence(valid: DataFrame, stores: DataFrame) -> DataFrame:
         expected.alias("expected_days"),
         (expected - F.col("_on_days")).cast("bigint").alias("missed_days"),
         (F.col("order_days") - F.col("_on_days")).cast("bigint").alias("off_cycle_days"),
-    ).orderBy(F.desc("missed_days"), "store_id")
+    ).transform(ordered(F.desc("missed_days"), "store_id"))

@@ -28,7 +28,7 @@ from kirana.functions.measures import (
     weekday_name,
     weekday_number,
 )
-from kirana.operators.base import with_products, with_stores
+from kirana.operators.base import ordered, with_products, with_stores
 
 
 def _orders_revenue_units(orders: str = "orders", revenue: str = "revenue", units: str = "units") -> list:
@@ -66,7 +66,7 @@ def sales_by_store_type(o: DataFrame, s: DataFrame) -> DataFrame:
         "min_order_value",
         "max_order_value",
         "stddev_order_value",
-    ).orderBy(F.desc("total_revenue"), *keys)
+    ).transform(ordered(F.desc("total_revenue"), *keys))
 
 
 SKU_KEYS = ["sku", "sku_code", "brand", "sub_brand", "category", "sub_category", "psku", "unit_price"]
@@ -113,7 +113,7 @@ def monthly_trend(o: DataFrame) -> DataFrame:
         "units",
         "active_stores",
         "unique_products",
-    ).orderBy("month")
+    ).transform(ordered("month"))
 
 
 def order_value_by_type_category(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def order_value_by_type_category(o: DataFrame, s: DataFrame, p: DataFrame) -> Da
         "total_revenue",
         "total_units",
         "stddev_order_value",
-    ).orderBy(F.asc_nulls_last("store_type"), F.desc("avg_order_value"), F.asc_nulls_last("category"))
+    ).transform(ordered(F.asc_nulls_last("store_type"), F.desc("avg_order_value"), F.asc_nulls_last("category")))
 
 
 FAMILY_KEYS = ["psku", "psku_code", "category", "brand", "sub_brand"]
@@ -196,7 +196,7 @@ def brand_category_performance(o: DataFrame, p: DataFrame) -> DataFrame:
         "orders",
         mean("revenue", "orders").alias("avg_order_value"),
         "store_reach",
-    ).orderBy(F.desc("revenue"), F.asc_nulls_last("brand"), F.asc_nulls_last("category"))
+    ).transform(ordered(F.desc("revenue"), F.asc_nulls_last("brand"), F.asc_nulls_last("category")))
 
 
 DEFAULT_FORMATS = ("Mobile", "Supermarket", "Hypermarket")
@@ -249,7 +249,7 @@ def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT
         "median_order_value",
         "p75_order_value",
     )
-    return out.orderBy(F.desc("total_revenue"), *FORMAT_KEYS)
+    return out.transform(ordered(F.desc("total_revenue"), *FORMAT_KEYS))
 
 
 def quarterly_sales(o: DataFrame) -> DataFrame:
@@ -270,7 +270,7 @@ def quarterly_sales(o: DataFrame) -> DataFrame:
         "units",
         "active_stores",
         "products_sold",
-    ).orderBy("year", "quarter")
+    ).transform(ordered("year", "quarter"))
 
 
 def category_penetration(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
@@ -297,7 +297,7 @@ def category_penetration(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
         "orders",
         mean("revenue", "orders").alias("avg_order_value"),
         percent(F.col("revenue"), type_total).alias("category_share_pct"),
-    ).orderBy(F.asc_nulls_last("store_type"), F.desc("revenue"), F.asc_nulls_last("category"))
+    ).transform(ordered(F.asc_nulls_last("store_type"), F.desc("revenue"), F.asc_nulls_last("category")))
 
 
 def brand_market_share(o: DataFrame, p: DataFrame) -> DataFrame:
@@ -320,7 +320,7 @@ def brand_market_share(o: DataFrame, p: DataFrame) -> DataFrame:
         "units",
         percent(F.col("revenue"), F.sum("revenue").over(by_cat)).alias("category_market_share_pct"),
         F.rank().over(by_cat.orderBy(F.desc("revenue"))).cast("int").alias("rank_in_category"),
-    ).orderBy(F.asc_nulls_last("category"), F.desc("revenue"), F.asc_nulls_last("brand"))
+    ).transform(ordered(F.asc_nulls_last("category"), F.desc("revenue"), F.asc_nulls_last("brand")))
 
 
 def daily_volume(o: DataFrame) -> DataFrame:
@@ -331,7 +331,7 @@ def daily_volume(o: DataFrame) -> DataFrame:
         F.count_distinct("store_id").alias("stores_ordering"),
         F.count_distinct("product_id").alias("products_ordered"),
     )
-    return daily_volume_rows(g).orderBy("order_date")
+    return daily_volume_rows(g).transform(ordered("order_date"))
 
 
 def daily_volume_rows(g: DataFrame) -> DataFrame:
@@ -488,7 +488,7 @@ def regional_performance(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
         ratio_round(F.col("total_revenue"), F.col("store_count").cast("decimal(20,0)"), 2).alias(
             "revenue_per_store"
         ),
-    ).orderBy(F.desc("total_revenue"), F.asc_nulls_last("region"), F.asc_nulls_last("state"))
+    ).transform(ordered(F.desc("total_revenue"), F.asc_nulls_last("region"), F.asc_nulls_last("state")))
 
 
 def category_growth(o: DataFrame, p: DataFrame) -> DataFrame:
@@ -511,7 +511,7 @@ def category_growth(o: DataFrame, p: DataFrame) -> DataFrame:
             "prev_month_revenue",
             change_percent("revenue", "prev_month_revenue").alias("mom_growth_pct"),
         )
-        .orderBy("month", F.desc("revenue"), F.asc_nulls_last("category"))
+        .transform(ordered("month", F.desc("revenue"), F.asc_nulls_last("category")))
     )
 
 
@@ -554,7 +554,7 @@ def price_segments(o: DataFrame, bands: Sequence[tuple[str, int]] = PRICE_BANDS)
         percent(F.col("order_count"), F.sum("order_count").over(everything), integral=True).alias("order_pct"),
         percent(F.col("total_revenue"), F.sum("total_revenue").over(everything)).alias("revenue_pct"),
         "_low",
-    ).orderBy("_low").drop("_low")
+    ).transform(ordered("_low")).drop("_low")
 
 
 def category_affinity(o: DataFrame, p: DataFrame, n: int = 50) -> DataFrame:
@@ -611,7 +611,7 @@ def top_products_per_type(o: DataFrame, s: DataFrame, p: DataFrame, k: int = 20)
     return (
         g.select("*", rank.cast("int").alias("revenue_rank"))
         .where(F.col("revenue_rank") <= k)
-        .orderBy(F.asc_nulls_last("store_type"), "revenue_rank", *[F.asc_nulls_last(c) for c in keys[1:]])
+        .transform(ordered(F.asc_nulls_last("store_type"), "revenue_rank", *[F.asc_nulls_last(c) for c in keys[1:]]))
     )
 
 
@@ -669,7 +669,7 @@ def monthly_sales(o: DataFrame) -> DataFrame:
     return (
         o.groupBy(month_start("order_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_value").alias("total_revenue"))
-        .orderBy("month")
+        .transform(ordered("month"))
     )
 
 
@@ -679,7 +679,7 @@ def store_type_revenue(o: DataFrame, s: DataFrame) -> DataFrame:
         with_stores(o, s, "store_type")
         .groupBy("store_type")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_value").alias("revenue"))
-        .orderBy(F.desc("revenue"), "store_type")
+        .transform(ordered(F.desc("revenue"), "store_type"))
     )
 
 
@@ -688,7 +688,7 @@ def category_share(o: DataFrame, p: DataFrame) -> DataFrame:
     g = with_products(o, p, "category").groupBy("category").agg(F.sum("total_value").alias("revenue"))
     return g.select(
         "category", "revenue", percent(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())).alias("pct")
-    ).orderBy(F.desc("revenue"), F.asc_nulls_last("category"))
+    ).transform(ordered(F.desc("revenue"), F.asc_nulls_last("category")))
 
 
 def sales_overview(o: DataFrame) -> DataFrame:
@@ -710,7 +710,7 @@ def city_revenue(o: DataFrame, s: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("orders"),
             F.count_distinct("store_id").alias("stores"),
         )
-        .orderBy(F.desc("revenue"), F.asc_nulls_last("state"), F.asc_nulls_last("city"))
+        .transform(ordered(F.desc("revenue"), F.asc_nulls_last("state"), F.asc_nulls_last("city")))
     )
 
 
@@ -734,7 +734,7 @@ def period_change(o: DataFrame, grain: str = "day") -> DataFrame:
             change_percent("orders", "prev_orders", integral=True).alias("orders_change_pct"),
             change_percent("revenue", "prev_revenue").alias("revenue_change_pct"),
         )
-        .orderBy("period")
+        .transform(ordered("period"))
     )
 
 
@@ -804,4 +804,4 @@ def transaction_audit(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
         "orders_short",
         "orders_over",
         "orphan_transactions",
-    ).orderBy("month")
+    ).transform(ordered("month"))
