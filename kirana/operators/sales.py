@@ -39,6 +39,27 @@ def _orders_revenue_units(orders: str = "orders", revenue: str = "revenue", unit
     ]
 
 
+def product_store_totals(o: DataFrame, *keys: str) -> DataFrame:
+    """Revenue, units and order count per (product_id, store_id, *keys).
+
+    Reports with distinct counts over product attributes aggregate this
+    first: the grouping runs on narrow keys, the product join then touches
+    one row per pair instead of one per order line, and distinct counts of
+    stores and products stay exact.
+    """
+    return o.groupBy("product_id", "store_id", *keys).agg(
+        F.sum("total_value").alias("_rev"), F.sum("quantity").alias("_qty"), F.count(F.lit(1)).alias("_cnt")
+    )
+
+
+def _pair_sums(revenue: str, units: str, orders: str) -> list:
+    return [
+        F.sum("_rev").cast("decimal(22,2)").alias(revenue),
+        F.sum("_qty").cast("bigint").alias(units),
+        F.sum("_cnt").cast("bigint").alias(orders),
+    ]
+
+
 def sales_by_store_type(o: DataFrame, s: DataFrame) -> DataFrame:
     """Measures per (store_type, cycle_days, avg_sales_multiplier).
 
@@ -75,14 +96,9 @@ SKU_KEYS = ["sku", "sku_code", "brand", "sub_brand", "category", "sub_category",
 def top_skus(o: DataFrame, p: DataFrame, n: int = 100) -> DataFrame:
     """The n SKUs with the highest revenue, grouped by their descriptive attributes."""
     g = (
-        with_products(o, p, *SKU_KEYS)
+        with_products(product_store_totals(o), p, *SKU_KEYS)
         .groupBy(*SKU_KEYS)
-        .agg(
-            F.sum("total_value").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("units_sold"),
-            F.count(F.lit(1)).alias("order_count"),
-            F.count_distinct("store_id").alias("store_penetration"),
-        )
+        .agg(*_pair_sums("revenue", "units_sold", "order_count"), F.count_distinct("store_id").alias("store_penetration"))
     )
     return (
         g.select(
@@ -145,13 +161,11 @@ FAMILY_KEYS = ["psku", "psku_code", "category", "brand", "sub_brand"]
 def family_performance(o: DataFrame, p: DataFrame, n: int = 200) -> DataFrame:
     """Product families ranked by revenue; only SKUs that sold count."""
     g = (
-        with_products(o, p, *FAMILY_KEYS, "sku_code", "unit_price")
+        with_products(product_store_totals(o), p, *FAMILY_KEYS, "sku_code", "unit_price")
         .groupBy(*FAMILY_KEYS)
         .agg(
             F.count_distinct("sku_code").alias("sku_count"),
-            F.sum("quantity").cast("bigint").alias("total_quantity"),
-            F.sum("total_value").alias("total_revenue"),
-            F.count(F.lit(1)).alias("order_count"),
+            *_pair_sums("total_revenue", "total_quantity", "order_count"),
             F.count_distinct("store_id").alias("store_penetration"),
             F.min("unit_price").alias("min_sku_price"),
             F.max("unit_price").alias("max_sku_price"),
@@ -177,12 +191,12 @@ def family_performance(o: DataFrame, p: DataFrame, n: int = 200) -> DataFrame:
 def brand_category_performance(o: DataFrame, p: DataFrame) -> DataFrame:
     """Revenue, units, orders, sold families and SKUs and store reach per brand and category."""
     g = (
-        with_products(o, p, "brand", "category", "psku_code", "sku_code")
+        with_products(product_store_totals(o), p, "brand", "category", "psku_code", "sku_code")
         .groupBy("brand", "category")
         .agg(
             F.count_distinct("psku_code").alias("psku_count"),
             F.count_distinct("sku_code").alias("sku_count"),
-            *_orders_revenue_units(),
+            *_pair_sums("revenue", "units", "orders"),
             F.count_distinct("store_id").alias("store_reach"),
         )
     )
@@ -223,33 +237,47 @@ def exact_quartiles(lines: DataFrame, keys: Sequence[str], value: str = "total_v
 
 
 def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
-    """Stores, orders, revenue, spread and exact quartiles for chosen formats."""
+    """Stores, orders, revenue, spread and exact quartiles for chosen formats.
+
+    One pass: lines are counted per (format, multiplier, store, order value),
+    which bounds every later buffer by distinct values; the group measures,
+    the sample standard deviation (from the sums of v and v squared) and the
+    frequency-weighted percentiles all come from that one table.
+    """
     lines = with_stores(o, s, *FORMAT_KEYS).where(F.col("store_type").isin(list(types)))
-    g = lines.groupBy(*FORMAT_KEYS).agg(
+    per_value = lines.groupBy(*FORMAT_KEYS, "store_id", "total_value").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("quantity").alias("_q")
+    )
+    v = F.col("total_value").cast("double")
+    c = F.col("_c").cast("double")
+    g = per_value.groupBy(*FORMAT_KEYS).agg(
         F.count_distinct("store_id").alias("store_count"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.stddev_samp("total_value").alias("stddev_order_value"),
-        F.sum("total_value").alias("total_revenue"),
-        F.sum("quantity").cast("bigint").alias("total_units"),
+        F.sum("_c").alias("total_orders"),
+        F.sum(F.col("total_value") * F.col("_c")).cast("decimal(22,2)").alias("total_revenue"),
+        F.sum("_q").cast("bigint").alias("total_units"),
         F.min("total_value").alias("min_order"),
         F.max("total_value").alias("max_order"),
+        F.sum(c * v).alias("_s1"),
+        F.sum(c * v * v).alias("_s2"),
+        F.percentile(v, [0.25, 0.5, 0.75], F.col("_c")).alias("_pq"),
     )
-    quart = exact_quartiles(lines, FORMAT_KEYS)
-    out = g.join(quart, [g[k].eqNullSafe(quart[k]) for k in FORMAT_KEYS]).select(
-        *[g[k] for k in FORMAT_KEYS],
+    n = F.col("total_orders").cast("double")
+    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - F.lit(1.0))
+    stddev = F.when(F.col("total_orders") > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return g.select(
+        *FORMAT_KEYS,
         "store_count",
         "total_orders",
         mean("total_revenue", "total_orders").alias("avg_order_value"),
-        "stddev_order_value",
+        stddev.alias("stddev_order_value"),
         "total_revenue",
         "total_units",
         "min_order",
         "max_order",
-        "p25_order_value",
-        "median_order_value",
-        "p75_order_value",
-    )
-    return out.transform(ordered(F.desc("total_revenue"), *FORMAT_KEYS))
+        F.col("_pq")[0].alias("p25_order_value"),
+        F.col("_pq")[1].alias("median_order_value"),
+        F.col("_pq")[2].alias("p75_order_value"),
+    ).transform(ordered(F.desc("total_revenue"), *FORMAT_KEYS))
 
 
 def quarterly_sales(o: DataFrame) -> DataFrame:
@@ -275,15 +303,14 @@ def quarterly_sales(o: DataFrame) -> DataFrame:
 
 def category_penetration(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
     """Per format and category: reach, units, revenue and share of the format's revenue."""
+    pairs = product_store_totals(with_stores(o, s, "store_type"), "store_type")
     g = (
-        with_products(with_stores(o, s, "store_type"), p, "category", "psku_code")
+        with_products(pairs, p, "category", "psku_code")
         .groupBy("store_type", "category")
         .agg(
             F.count_distinct("product_id").alias("unique_products"),
             F.count_distinct("psku_code").alias("unique_pskus"),
-            F.sum("quantity").cast("bigint").alias("units_sold"),
-            F.sum("total_value").alias("revenue"),
-            F.count(F.lit(1)).alias("orders"),
+            *_pair_sums("revenue", "units_sold", "orders"),
         )
     )
     type_total = F.sum("revenue").over(Window.partitionBy("store_type"))
@@ -463,14 +490,13 @@ def product_velocity(o: DataFrame, p: DataFrame, min_orders: int = 10, n: int =
 
 def regional_performance(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
     """Sales by region and state, with ordering stores and revenue per store."""
+    pairs = product_store_totals(with_stores(o, s, "region", "state"), "region", "state")
     g = (
-        with_products(with_stores(o, s, "region", "state"), p, "brand")
+        with_products(pairs, p, "brand")
         .groupBy("region", "state")
         .agg(
             F.count_distinct("store_id").alias("store_count"),
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("total_value").alias("total_revenue"),
-            F.sum("quantity").cast("bigint").alias("total_units"),
+            *_pair_sums("total_revenue", "total_units", "total_orders"),
             F.count_distinct("product_id").alias("unique_products"),
             F.count_distinct("brand").alias("unique_brands"),
         )
@@ -744,9 +770,10 @@ def transaction_audit(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
     One pass over each fact: transactions are hash-partitioned by
     ``order_id`` and counted per (order_id, month), which also bounds a hot
     or NULL ``order_id`` to one row per month; the valid orders are already
-    partitioned by ``order_id`` after de-duplication.  The two are unioned and
-    grouped by ``order_id``, giving each order its transaction count and each
-    orphan id its months; both become rows of one monthly aggregate.
+    partitioned by ``order_id`` after de-duplication.  The two are unioned,
+    and a window over each ``order_id`` (one order row plus a few count rows,
+    no further shuffle) tells every row whether its order exists and how many
+    transactions it has.  One monthly aggregate then counts both.
     """
     per_key = (
         t.select("order_id", month_start("date").alias("_tm"))
@@ -768,31 +795,23 @@ def transaction_audit(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
         "_tm",
         F.col("_n").cast("long").alias("_n"),
     )
-    both = orders.unionByName(keyed)
-    orphan = F.col("_tm").isNotNull()
-    per_order = both.groupBy("order_id").agg(
-        F.max("_valid").alias("_valid"),
-        F.max("month").alias("month"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("_owned"),
-        F.collect_list(F.when(orphan, F.struct(F.col("_tm").alias("m"), F.col("_n").alias("n")))).alias("_orphans"),
-    )
-
-    def row(month, orders_, tx, short, over, orphans):
-        return F.struct(
-            month.alias("month"),
-            orders_.cast("long").alias("orders"),
-            tx.cast("long").alias("transactions"),
-            short.cast("long").alias("orders_short"),
-            over.cast("long").alias("orders_over"),
-            orphans.cast("long").alias("orphan_transactions"),
-        )
-
-    n = F.col("_owned")
-    owned = row(F.col("month"), F.lit(1), n, n < copies, n > copies, F.lit(0))
-    orphans = F.transform("_orphans", lambda x: row(x["m"], F.lit(0), F.lit(0), F.lit(False), F.lit(False), x["n"]))
-    rows = per_order.select(
-        F.explode(F.when(F.col("_valid"), F.array(owned)).otherwise(orphans)).alias("r")
-    ).select("r.*")
+    per_id = Window.partitionBy("order_id")
+    both = orders.unionByName(keyed).select(
+        "*",
+        F.max("_valid").over(per_id).alias("_has_order"),
+        F.coalesce(F.sum("_n").over(per_id), F.lit(0)).alias("_all"),
+    )
+    is_order = F.col("_valid").isNotNull()
+    is_orphan = F.col("_has_order").isNull()
+    n = F.col("_all")
+    rows = both.where(is_order | is_orphan).select(
+        F.when(is_order, F.col("month")).otherwise(F.col("_tm")).alias("month"),
+        F.when(is_order, F.lit(1)).otherwise(F.lit(0)).alias("orders"),
+        F.when(is_order, n).otherwise(F.lit(0)).alias("transactions"),
+        (is_order & (n < copies)).cast("int").alias("orders_short"),
+        (is_order & (n > copies)).cast("int").alias("orders_over"),
+        F.when(is_orphan, F.col("_n")).otherwise(F.lit(0)).alias("orphan_transactions"),
+    )
     monthly = rows.groupBy("month").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("orders", "transactions", "orders_short", "orders_over", "orphan_transactions")]
     )
