@@ -86,3 +86,20 @@ def describe_star_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, schema).orderBy("table_name", "position").select(
         "table_name", "column_name", F.col("position").cast("int"), "data_type", "nullable"
     )
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Cast incoming rows to a star table's declared columns, in table order.
+
+    Columns bind by name; decimals are rounded half up to the column's scale
+    (a value too large for the column fails the load), absent columns are
+    NULL, and a NULL ``created_timestamp`` becomes the load time.
+    """
+    schema = STAR_TABLES[table][0]
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)
+        if f.name == "created_timestamp":
+            c = F.coalesce(c, F.localtimestamp())
+        cols.append(c.alias(f.name))
+    return df.select(cols)

@@ -189,3 +189,13 @@ def test_cycle_adherence_matches_brute_force(spark):
         assert (r["order_days"], r["expected_days"], r["missed_days"], r["off_cycle_days"]) == (
             len(days), expected, expected - len(on), len(days) - len(on)
         )
+
+
+def test_audit_command_exit_status(spark, sf0001):
+    from kirana.plans import audit
+
+    findings = audit.validate_dataset(spark, sf0001)
+    ok = audit.report(findings)
+    overall = {r["check"]: r["passed"] for r in findings.collect() if r["subject"] is None}["overall"]
+    assert ok is overall
+    assert ok is False

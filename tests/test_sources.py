@@ -124,3 +124,24 @@ def test_feeds_publish_together(spark, scratch):
     feeds.publish_feeds({"a": spark.range(1).toDF("x"), "b": spark.range(2).toDF("y")}, root)
     assert feeds.current_version(spark, root) > first
     assert feeds.read_feed(spark, root, "a").count() == 1 and feeds.read_feed(spark, root, "b").count() == 2
+
+
+def test_conform_casts_rounds_and_defaults(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [
+            T.StructField("store_id", T.LongType()),
+            T.StructField("cycle_days", T.StringType()),
+            T.StructField("avg_sales_multiplier", T.DoubleType()),
+            T.StructField("store_type", T.StringType()),
+        ]
+    )
+    raw = spark.createDataFrame([(1, "7", 1.005, "Mobile"), (2, "5", 0.994, "Large")], schema)
+    out = star_tables.conform(raw, "stores")
+    assert out.columns == [f.name for f in STORES.fields]
+    rows = {r["store_id"]: r for r in out.collect()}
+    assert rows[1]["cycle_days"] == 7 and rows[1]["avg_sales_multiplier"] == D("1.01")
+    assert rows[2]["avg_sales_multiplier"] == D("0.99") and rows[2]["city"] is None
+    o = star_tables.conform(orders_df(spark, [order(1)]), "orders").first()
+    assert o["created_timestamp"] is not None
