@@ -204,11 +204,6 @@ def half_count_limit(orders: DataFrame) -> DataFrame:
     return orders.agg(F.floor(F.count(F.lit(1)) / 2).cast("long").alias("limit"))
 
 
-def number_orders(priced: DataFrame, start: int = 1) -> DataFrame:
-    """Consecutive ``order_id`` in (order_date, store_id, line) order."""
-    return assign_ids(priced, ["order_date", "store_id", "line"], id_col="order_id", start=start)
-
-
 def assign_order_ids(orders: DataFrame, start: int = 1) -> DataFrame:
     """(new_order_id, order_id), consecutive in (order_date, store_id, order_id) order."""
     numbered = assign_ids(orders.select("order_date", "store_id", "order_id"), ["order_date", "store_id", "order_id"], "new_order_id", start)

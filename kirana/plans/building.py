@@ -193,20 +193,6 @@ def assign_sku_codes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- orders
 
 
-def priced_lines(
-    stores: DataFrame,
-    products: DataFrame,
-    start: dt.date = WINDOW_START,
-    end: dt.date = WINDOW_END,
-    per_cycle: int = 200,
-    seed: int = 42,
-) -> DataFrame:
-    """Priced order lines of every store-day, before ids."""
-    cal = facts.replenishment_calendar(stores, start, end, seed)
-    lines = facts.order_lines(cal, stores, products, per_cycle, seed)
-    return facts.price_orders(lines, products, stores, seed)
-
-
 def generated_orders(
     stores: DataFrame,
     products: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kirana.schema import PRODUCTS, STORES
 from kirana.sources import brand_rules, csv, feeds, jdbc, layout, star_tables
 from tests.compare import assert_same_rows
-from tests.fixtures import order, orders_df, product, products_df, store, stores_df
+from tests.fixtures import order, orders_df, product, products_df, store
 
 D = Decimal
 
