@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.draws import normal, uniform_between, uniform_int
 from kirana.operators.base import unique_products
+from kirana.operators.ids import assign_ids
 from kirana.schema import CATEGORIES
 
 # Two-letter codes of the six categories, in category order.
@@ -157,14 +158,20 @@ def family_prefix(
     return F.concat_ws("_", b, c, s)
 
 
-def _sequence(prefix: str, order_by: Sequence[str]) -> Column:
-    """1, 2, ... within each prefix, in ``order_by`` order, at least 4 digits.
+def sequence_within(df: DataFrame, prefix: str, order_by: Sequence[str], col: str) -> DataFrame:
+    """Add ``col`` = 1, 2, ... within each ``prefix`` value, in ``order_by`` order.
 
-    The window is partitioned by the code prefix, which is a catalog-sized
-    group, never a fact-sized one.
+    Rows get consecutive ids in (prefix, order) order from range partitions
+    (see :func:`kirana.operators.ids.assign_ids`), and each prefix's first id
+    (one small row per prefix) is subtracted, so a prefix holding a large
+    share of the rows is still numbered by many tasks, not one window task.
+    ``order_by`` must make rows unique within a prefix.
     """
-    seq = F.row_number().over(Window.partitionBy(prefix).orderBy(*order_by))
-    return F.format_string("%04d", seq)
+    ids = assign_ids(df, [prefix, *order_by], id_col="_gid", start=0)
+    first = ids.groupBy(prefix).agg(F.min("_gid").alias("_first"))
+    return ids.join(first, prefix).withColumn(col, (F.col("_gid") - F.col("_first") + 1).cast("long")).drop(
+        "_gid", "_first"
+    )
 
 
 def assign_family_codes(
@@ -178,9 +185,10 @@ def assign_family_codes(
         "_prefix",
         family_prefix(F.col("brand"), F.col("category"), F.col("sub_category"), brand_codes, subcategory_codes),
     )
-    return with_prefix.withColumn(
-        "psku_code", F.concat_ws("_", F.col("_prefix"), _sequence("_prefix", list(order_by)))
-    ).drop("_prefix")
+    numbered = sequence_within(with_prefix, "_prefix", list(order_by), "_seq")
+    return numbered.withColumn(
+        "psku_code", F.concat_ws("_", F.col("_prefix"), F.format_string("%04d", F.col("_seq")))
+    ).drop("_prefix", "_seq")
 
 
 def sku_prefix(psku_code: Column, weight: Column, unit: Column, count: Column, variant: Column) -> Column:
@@ -202,9 +210,10 @@ def assign_sku_codes(skus: DataFrame, order_by: Sequence[str] = ("position", "si
         "_prefix",
         sku_prefix(F.col("psku_code"), F.col("weight_value"), F.col("weight_unit"), F.col("count_value"), variant),
     )
-    return with_prefix.withColumn(
-        "sku_code", F.concat_ws("_", F.col("_prefix"), _sequence("_prefix", list(order_by)))
-    ).drop("_prefix")
+    numbered = sequence_within(with_prefix, "_prefix", list(order_by), "_seq")
+    return numbered.withColumn(
+        "sku_code", F.concat_ws("_", F.col("_prefix"), F.format_string("%04d", F.col("_seq")))
+    ).drop("_prefix", "_seq")
 
 
 def category_rank() -> Column:

@@ -217,40 +217,84 @@ DEFAULT_FORMATS = ("Mobile", "Supermarket", "Hypermarket")
 FORMAT_KEYS = ["store_type", "cycle_days", "avg_sales_multiplier"]
 
 
-def exact_quartiles(lines: DataFrame, keys: Sequence[str], value: str = "total_value") -> DataFrame:
-    """Continuous 25th, 50th and 75th percentiles of ``value`` per group.
+QUARTILES = (("p25_order_value", 0.25), ("median_order_value", 0.5), ("p75_order_value", 0.75))
 
-    Lines are first counted per (group, value), so the shuffle and the
-    percentile buffers hold one entry per distinct value of a group, not one
-    per row; ``percentile`` then interpolates with those frequencies.
+
+def rank_quantiles(ranges: DataFrame, keys: Sequence[str], value: str, quantiles=QUARTILES) -> DataFrame:
+    """Exact continuous percentiles per group, computed without gathering a group.
+
+    ``ranges`` holds (group, value, ``_c`` = how many rows have that value)
+    range-partitioned and sorted by (group, value) and checkpointed, so its
+    Spark partitions are fixed.  Per partition and group a running count
+    gives each value its first rank; offsets from earlier partitions (one
+    small row per partition and group) make the ranks global.  The value at
+    position q x (n - 1) is then interpolated between the values covering
+    the ranks on either side, as ``percentile`` does, but no task ever holds
+    more than its own range of a group.
     """
-    freq = lines.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    q = freq.groupBy(*keys).agg(
-        F.percentile(F.col(value).cast("double"), [0.25, 0.5, 0.75], F.col("_n")).alias("_q")
-    )
-    return q.select(
+    parts = ranges.withColumn("_part", F.spark_partition_id())
+    totals = parts.groupBy("_part", *keys).agg(F.sum("_c").alias("_t"))
+    by_group = Window.partitionBy(*keys)
+    offsets = totals.select(
+        "_part",
         *keys,
-        F.col("_q")[0].alias("p25_order_value"),
-        F.col("_q")[1].alias("median_order_value"),
-        F.col("_q")[2].alias("p75_order_value"),
-    )
+        F.coalesce(
+            F.sum("_t").over(by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+        F.sum("_t").over(by_group).alias("_n"),
+    )
+    local = F.sum("_c").over(
+        Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranked = parts.select("_part", *keys, value, "_c", F.coalesce(local, F.lit(0)).alias("_local"))
+    ranked = ranked.join(F.broadcast(offsets), ["_part", *keys]).withColumn("_first", F.col("_off") + F.col("_local"))
+    aggs = []
+    covers = []
+    for name, q in quantiles:
+        pos = F.lit(q) * (F.col("_n") - 1).cast("double")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        cover_lo = (F.col("_first") <= lo) & (lo < F.col("_first") + F.col("_c"))
+        cover_hi = (F.col("_first") <= hi) & (hi < F.col("_first") + F.col("_c"))
+        covers += [cover_lo, cover_hi]
+        aggs += [
+            F.max(F.when(cover_lo, F.col(value).cast("double"))).alias(f"_{name}_lo"),
+            F.max(F.when(cover_hi, F.col(value).cast("double"))).alias(f"_{name}_hi"),
+            F.max(pos - lo).alias(f"_{name}_frac"),
+        ]
+    hit = covers[0]
+    for c in covers[1:]:
+        hit = hit | c
+    g = ranked.where(hit).groupBy(*keys).agg(*aggs)
+    out = [F.col(k) for k in keys]
+    for name, _ in quantiles:
+        lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
+        out.append((lo_v + frac * (hi_v - lo_v)).alias(name))
+    return g.select(*out)
 
 
 def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Stores, orders, revenue, spread and exact quartiles for chosen formats.
 
-    One pass: lines are counted per (format, multiplier, store, order value),
-    which bounds every later buffer by distinct values; the group measures,
-    the sample standard deviation (from the sums of v and v squared) and the
-    frequency-weighted percentiles all come from that one table.
+    Lines are counted per (format, multiplier, store, order value) and those
+    counts are range-partitioned by (group, value) and checkpointed once.
+    The group measures (the sample standard deviation from the sums of v and
+    v squared) and the exact quartiles (see :func:`rank_quantiles`) both read
+    that table, so no group is ever gathered into one task.
     """
+    from kirana.session import ensure_checkpoint_dir
+
     lines = with_stores(o, s, *FORMAT_KEYS).where(F.col("store_type").isin(list(types)))
-    per_value = lines.groupBy(*FORMAT_KEYS, "store_id", "total_value").agg(
+    per_value = lines.groupBy(*FORMAT_KEYS, "total_value", "store_id").agg(
         F.count(F.lit(1)).alias("_c"), F.sum("quantity").alias("_q")
     )
+    spark = o.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*FORMAT_KEYS, "total_value", "store_id"]
+    ranges = per_value.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     v = F.col("total_value").cast("double")
     c = F.col("_c").cast("double")
-    g = per_value.groupBy(*FORMAT_KEYS).agg(
+    g = ranges.groupBy(*FORMAT_KEYS).agg(
         F.count_distinct("store_id").alias("store_count"),
         F.sum("_c").alias("total_orders"),
         F.sum(F.col("total_value") * F.col("_c")).cast("decimal(22,2)").alias("total_revenue"),
@@ -259,13 +303,14 @@ def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT
         F.max("total_value").alias("max_order"),
         F.sum(c * v).alias("_s1"),
         F.sum(c * v * v).alias("_s2"),
-        F.percentile(v, [0.25, 0.5, 0.75], F.col("_c")).alias("_pq"),
     )
+    quart = rank_quantiles(ranges, FORMAT_KEYS, "total_value")
     n = F.col("total_orders").cast("double")
     var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - F.lit(1.0))
     stddev = F.when(F.col("total_orders") > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
-    return g.select(
-        *FORMAT_KEYS,
+    joined = g.join(quart, [g[k].eqNullSafe(quart[k]) for k in FORMAT_KEYS])
+    return joined.select(
+        *[g[k] for k in FORMAT_KEYS],
         "store_count",
         "total_orders",
         mean("total_revenue", "total_orders").alias("avg_order_value"),
@@ -274,9 +319,7 @@ def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT
         "total_units",
         "min_order",
         "max_order",
-        F.col("_pq")[0].alias("p25_order_value"),
-        F.col("_pq")[1].alias("median_order_value"),
-        F.col("_pq")[2].alias("p75_order_value"),
+        *[name for name, _ in QUARTILES],
     ).transform(ordered(F.desc("total_revenue"), *FORMAT_KEYS))
 
 

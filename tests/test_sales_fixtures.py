@@ -177,3 +177,28 @@ def test_transaction_audit_counts(spark):
     r = sales.transaction_audit(o, t).collect()[0]
     assert (r["orders"], r["transactions"], r["orders_short"], r["orders_over"], r["orphan_transactions"]) == (3, 6, 1, 1, 1)
     assert r["ratio"] == 2.0
+
+
+def test_rank_quantiles_match_brute_force_across_partitions(spark):
+    import random
+
+    import numpy as np
+    from pyspark.sql import types as T
+
+    from kirana.session import ensure_checkpoint_dir
+
+    rng = random.Random(11)
+    rows = []
+    for g in ("a", "b", "c"):
+        size = {"a": 1, "b": 2, "c": 997}[g]
+        for _ in range(size):
+            rows.append((g, D(str(round(rng.choice([rng.uniform(1, 50), 7.5]), 2)))))
+    schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("v", T.DecimalType(12, 2))])
+    df = spark.createDataFrame(rows, schema).groupBy("g", "v").count().withColumnRenamed("count", "_c")
+    ensure_checkpoint_dir(spark)
+    ranges = df.repartitionByRange(7, "g", "v").sortWithinPartitions("g", "v").checkpoint(eager=True)
+    got = {r["g"]: r for r in sales.rank_quantiles(ranges, ["g"], "v").collect()}
+    for g in ("a", "b", "c"):
+        vals = np.array([float(v) for k, v in rows if k == g])
+        for name, q in sales.QUARTILES:
+            assert got[g][name] == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12)
