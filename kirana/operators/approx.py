@@ -37,8 +37,13 @@ def approx_format_percentiles(
     ).transform(ordered(*FORMAT_KEYS))
 
 
-def approx_monthly_reach(o: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Monthly orders (exact) with estimated active stores and distinct products."""
+def approx_monthly_reach(o: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """Monthly orders (exact) with estimated active stores and distinct products.
+
+    The default relative standard deviation of 1.5 % (2^13 registers) keeps a
+    5 % error bound more than four standard deviations away, at a fraction of
+    the cost of 1 %.
+    """
     g = o.groupBy(month_start("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("store_id", rsd).alias("_stores"),

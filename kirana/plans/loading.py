@@ -254,7 +254,7 @@ def approx_format_percentiles(spark: SparkSession, folder: str, types=sales.DEFA
     return approx.approx_format_percentiles(valid_orders(d.store_orders, d.stores), d.stores, types, accuracy)
 
 
-def approx_monthly_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_reach(spark: SparkSession, folder: str, rsd: float = 0.015) -> DataFrame:
     d = Dataset(spark, folder)
     return approx.approx_monthly_reach(valid_orders(d.store_orders, d.stores), rsd)
 
