@@ -118,12 +118,14 @@ def validate_dataset(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return audit_tables(d.products, d.stores, d.store_orders, d.order_transactions, d.brand_rules, **kw)
 
 
-def report(findings: DataFrame) -> bool:
-    """Log each failed check and return the overall verdict."""
-    rows = findings.where("NOT passed").collect()
-    for r in rows:
-        if r["check"] != "overall":
-            log.error("check %s failed for %s: observed %s, expected %s", r["check"], r["subject"], r["observed"], r["expected"])
+def report(findings: DataFrame, max_logged: int = 200) -> bool:
+    """Log failed checks (the first ``max_logged`` of them) and return the overall verdict."""
+    failed = findings.where("NOT passed AND check <> 'overall'")
+    for r in failed.limit(max_logged).collect():
+        log.error("check %s failed for %s: observed %s, expected %s", r["check"], r["subject"], r["observed"], r["expected"])
+    n_failed = failed.count()
+    if n_failed > max_logged:
+        log.error("%d more failed findings not logged", n_failed - max_logged)
     overall = findings.where("check = 'overall'").select("passed").first()
     return bool(overall and overall["passed"])
 
