@@ -83,7 +83,7 @@ def bucket_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     ``trusted`` holds the ``doc_id`` of at most TRUSTED documents, so it is
     broadcast.  Counts are smoothed by one.
     """
-    marked = documents.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left").select(words(F.col("text")).alias("w"), F.coalesce("good", F.lit(0)).alias("good"))
+    marked = documents.select("doc_id", "text").join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left").select(words(F.col("text")).alias("w"), F.coalesce("good", F.lit(0)).alias("good"))
     # Outer explodes keep the optimiser from computing the words twice, once to see whether there are any.
     placed = marked.select(F.posexplode_outer("w").alias("i", "a"), "w", "good")
     pair = F.when(F.expr("i + 1 < size(w)"), F.expr(bucket("a", "w[i + 1]")))
