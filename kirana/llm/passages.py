@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kirana.llm.words import SPACES, run_hashes, split_table, text_chunks, word_spans
+from kirana.llm.words import SPACES, mix, run_hashes, split_table, text_chunks, word_spans
 
 PREFIX, CONTEXT = 34, 16
 GROUP = 4
@@ -81,7 +81,9 @@ def _local_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         if not parts:
             continue
         doc, at, key, context = (np.concatenate(x) for x in zip(*parts))
-        same = run_hashes(context.ravel(), np.arange(len(doc)) * 2 * CONTEXT, np.arange(1, len(doc) + 1) * 2 * CONTEXT) ^ key.view(np.uint64)
+        same = key.view(np.uint64)
+        for four_words in context.view(np.uint64).T:
+            same = mix(same ^ four_words)
         full = (context != 0).all(1)
         order = np.lexsort([doc, same])
         first = np.concatenate([[True], same[order][1:] != same[order][:-1]]) if len(doc) else np.zeros(0, bool)
