@@ -3,7 +3,7 @@
 ``rand(seed)`` depends on how rows are partitioned, so it cannot give the
 same table twice on a cluster.  Every draw here is instead a pure function
 of ``(seed, stream, key columns)``: a 64-bit xxhash of those values, whose
-top 53 bits give a uniform number in (0, 1).  The same seed and keys give
+top 52 bits give a uniform number in (0, 1).  The same seed and keys give
 the same draw in any partition, on any retry, and the expressions stay in
 Spark's generated code.  Distinct ``stream`` names make independent draws
 for the same key.
@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_53 = float(2**53)
+_TWO_52 = float(2**52)
 
 
 def _cols(keys) -> list[Column]:
@@ -26,8 +26,8 @@ def _cols(keys) -> list[Column]:
 def uniform(seed: int, stream: str, *keys) -> Column:
     """Uniform draw in the open interval (0, 1)."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(stream), *_cols(keys))
-    top = F.shiftrightunsigned(h, 11).cast("double")
-    return (top + F.lit(0.5)) / F.lit(_TWO_53)
+    top = F.shiftrightunsigned(h, 12).cast("double")
+    return (top + F.lit(0.5)) / F.lit(_TWO_52)
 
 
 def uniform_between(lo, hi, seed: int, stream: str, *keys) -> Column:
@@ -52,23 +52,29 @@ def normal(seed: int, stream: str, *keys) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def poisson_cdf(mean_col: Column, terms: int = 64) -> Column:
+def poisson_terms(mean: float) -> int:
+    """How many outcomes hold practically all probability of a Poisson draw with this mean."""
+    return math.ceil(mean + 10 * math.sqrt(mean)) + 20
+
+
+def poisson_cdf(mean_col: Column, terms: int) -> Column:
     """Cumulative Poisson probabilities P(X <= k) for k = 0 .. terms - 1, as an array.
 
-    Built from the recurrence p(k) = p(k - 1) x mean / k; meant for a small
-    table of distinct means that is then joined to the rows needing draws.
+    Built from the recurrence log p(k) = log p(k - 1) + log(mean / k), which
+    large means don't underflow; meant for a small table of distinct means
+    that is then joined to the rows needing draws.
     """
-    start = F.struct(F.exp(-mean_col).alias("p"), F.array(F.exp(-mean_col)).alias("cdf"))
+    start = F.struct((-mean_col).alias("log_p"), F.array(F.exp(-mean_col)).alias("cdf"))
 
     def step(acc, k):
-        p = acc["p"] * mean_col / k.cast("double")
+        log_p = acc["log_p"] + F.log(F.greatest(mean_col, F.lit(1e-300)) / k.cast("double"))
         last = F.element_at(acc["cdf"], -1)
-        return F.struct(p.alias("p"), F.concat(acc["cdf"], F.array(last + p)).alias("cdf"))
+        return F.struct(log_p.alias("log_p"), F.concat(acc["cdf"], F.array(last + F.exp(log_p))).alias("cdf"))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(terms - 1)), start, step)["cdf"]
 
 
-def with_poisson_draw(df, cdf: str, u: str, out: str, terms: int = 64):
+def with_poisson_draw(df, cdf: str, u: str, out: str, terms: int):
     """Add ``out``, the inverse-CDF Poisson draw: how many entries of ``cdf`` are below ``u``.
 
     A binary search over the increasing ``cdf`` array, one projection per

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.draws import normal, poisson_cdf, uniform, uniform_between, uniform_int, with_poisson_draw
+from kirana.functions.draws import normal, poisson_cdf, poisson_terms, uniform, uniform_between, uniform_int, with_poisson_draw
 from kirana.operators.base import unique_products
 from kirana.operators.ids import assign_ids
 from kirana.schema import MAX_MULTIPLIER, WINDOW_END, WINDOW_START
@@ -55,7 +55,7 @@ def build_stores(formats: DataFrame, cities: DataFrame, total: int = 2000, seed:
     stores = stores.crossJoin(F.broadcast(n_places)).withColumn(
         "_place", F.floor(uniform(seed, "store_city", "store_id") * F.col("_places")).cast("int")
     )
-    stores = stores.join(F.broadcast(places), "_place", "left")
+    stores = stores.join(places, "_place", "left")
     m = F.col("multiplier").cast("double") * (F.lit(1.0) + F.lit(0.05) * normal(seed, "store_multiplier", "store_id"))
     m = F.least(F.greatest(F.round(m, 2), F.lit(0.01)), F.lit(MAX_MULTIPLIER))
     urban = uniform(seed, "store_area", "store_id") < 0.85
@@ -97,16 +97,17 @@ def replenishment_calendar(
     )
 
 
-def poisson_table(stores: DataFrame, rate: float = 8.0) -> DataFrame:
-    """Cumulative Poisson(rate x multiplier) arrays, one row per distinct multiplier.
+def poisson_table(stores: DataFrame, terms: int, rate: float = 8.0) -> DataFrame:
+    """Cumulative Poisson(rate x multiplier) arrays of ``terms`` entries, one row per distinct multiplier.
 
-    A decimal(4,2) multiplier in (0, 2.5] has at most 250 values, so this
-    table's size is bounded whatever the data, and broadcasting it is safe.
+    A decimal(4,2) multiplier has fewer than 10,000 values, and a valid one,
+    in (0, 2.5], at most 250, so this table's size is bounded whatever the
+    data, and broadcasting it is safe.
     """
     return (
         stores.select("avg_sales_multiplier")
         .distinct()
-        .select("avg_sales_multiplier", poisson_cdf(F.lit(rate) * F.col("avg_sales_multiplier").cast("double")).alias("_cdf"))
+        .select("avg_sales_multiplier", poisson_cdf(F.lit(rate) * F.col("avg_sales_multiplier").cast("double"), terms).alias("_cdf"))
     )
 
 
@@ -133,8 +134,10 @@ def order_lines(
     # shuffle partitions first makes the line expansion run on every task
     # even when the store table is a single file.
     spread = calendar.repartition(int(calendar.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store_id", "order_date")
+    largest = stores.agg(F.max("avg_sales_multiplier").cast("double")).first()[0] or 0.0
+    terms = poisson_terms(8.0 * largest)
     days = spread.join(stores.select("store_id", "avg_sales_multiplier"), "store_id").join(
-        F.broadcast(poisson_table(stores)), "avg_sales_multiplier"
+        F.broadcast(poisson_table(stores, terms)), "avg_sales_multiplier"
     )
     lines = days.select(
         "store_id", "order_date", *extra, "_cdf", F.explode(F.sequence(F.lit(1), F.lit(per_cycle))).alias("line")
@@ -149,7 +152,7 @@ def order_lines(
         F.floor(uniform(seed, "line_product", *keys) * F.col("_products")).cast("long").alias("_ordinal"),
         uniform(seed, "line_quantity", *keys).alias("_u"),
     )
-    lines = with_poisson_draw(lines, "_cdf", "_u", "_draw")
+    lines = with_poisson_draw(lines, "_cdf", "_u", "_draw", terms)
     return lines.join(numbered.select("_ordinal", "product_id"), "_ordinal").select(
         "store_id",
         "order_date",

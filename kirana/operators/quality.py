@@ -344,10 +344,9 @@ def audit_findings(
     rn = required_nulls(products)
     parts.append(_finding(rn, "required_nulls", None, F.col("null_rows"), "0", F.col("passed")))
     im = invalid_measures(orders)
-    parts.append(
-        _finding(im, "invalid_measures", F.lit("quantity"), F.col("bad_quantity"), "0", F.col("bad_quantity") == 0)
-    )
-    parts.append(_finding(im, "invalid_measures", F.lit("value"), F.col("bad_value"), "0", F.col("bad_value") == 0))
+    both = F.concat_ws(", ", F.format_string("quantity %d", "bad_quantity"), F.format_string("value %d", "bad_value"))
+    none_bad = (F.col("bad_quantity") == 0) & (F.col("bad_value") == 0)
+    parts.append(_finding(im, "invalid_measures", None, both, "quantity 0, value 0", none_bad))
     findings = parts[0]
     for p in parts[1:]:
         findings = findings.unionByName(p)

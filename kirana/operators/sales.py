@@ -15,6 +15,8 @@ counts, and means are ``revenue / orders`` as a double.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -277,8 +279,8 @@ def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT
 
     Lines are counted per (format, multiplier, store, order value) and those
     counts are range-partitioned by (group, value) and checkpointed once.
-    The group measures (the sample standard deviation from the sums of v and
-    v squared) and the exact quartiles (see :func:`rank_quantiles`) both read
+    The group measures (the sample standard deviation from distances to the
+    mean) and the exact quartiles (see :func:`rank_quantiles`) both read
     that table, so no group is ever gathered into one task.
     """
     from kirana.session import ensure_checkpoint_dir
@@ -301,13 +303,15 @@ def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT
         F.sum("_q").cast("bigint").alias("total_units"),
         F.min("total_value").alias("min_order"),
         F.max("total_value").alias("max_order"),
-        F.sum(c * v).alias("_s1"),
-        F.sum(c * v * v).alias("_s2"),
     )
+    # Squares of distances to the mean: sums of squares of large, nearly equal values would cancel out.
+    means = g.select(*[F.col(k).alias(f"_{k}") for k in FORMAT_KEYS], "total_orders", (F.col("total_revenue").cast("double") / F.col("total_orders")).alias("_mean"))
+    same_group = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in FORMAT_KEYS])
+    spread = ranges.join(means, same_group).groupBy(*[f"_{k}" for k in FORMAT_KEYS]).agg(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_squares"))
+    g = g.join(spread, same_group)
     quart = rank_quantiles(ranges, FORMAT_KEYS, "total_value")
     n = F.col("total_orders").cast("double")
-    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - F.lit(1.0))
-    stddev = F.when(F.col("total_orders") > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
+    stddev = F.when(F.col("total_orders") > 1, F.sqrt(F.col("_squares") / (n - F.lit(1.0))))
     joined = g.join(quart, [g[k].eqNullSafe(quart[k]) for k in FORMAT_KEYS])
     return joined.select(
         *[g[k] for k in FORMAT_KEYS],
@@ -810,9 +814,9 @@ def period_change(o: DataFrame, grain: str = "day") -> DataFrame:
 def transaction_audit(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
     """Per month: transactions per order, orders with too few or too many, and orphans.
 
-    One pass over each fact: transactions are hash-partitioned by
-    ``order_id`` and counted per (order_id, month), which also bounds a hot
-    or NULL ``order_id`` to one row per month; the valid orders are already
+    One pass over each fact: transactions are counted per (order_id, month)
+    on each task before the shuffle, which bounds a hot or NULL ``order_id``
+    to one row per month and task; the valid orders are already
     partitioned by ``order_id`` after de-duplication.  The two are unioned,
     and a window over each ``order_id`` (one order row plus a few count rows,
     no further shuffle) tells every row whether its order exists and how many
@@ -820,7 +824,6 @@ def transaction_audit(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
     """
     per_key = (
         t.select("order_id", month_start("date").alias("_tm"))
-        .repartition("order_id")
         .groupBy("order_id", "_tm")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -10,6 +10,7 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kirana.operators import quality, rules
 from kirana.operators.base import valid_orders
@@ -118,14 +119,12 @@ def validate_dataset(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return audit_tables(d.products, d.stores, d.store_orders, d.order_transactions, d.brand_rules, **kw)
 
 
-def report(findings: DataFrame, max_logged: int = 200) -> bool:
-    """Log failed checks (the first ``max_logged`` of them) and return the overall verdict."""
-    failed = findings.where("NOT passed AND check <> 'overall'")
-    for r in failed.limit(max_logged).collect():
-        log.error("check %s failed for %s: observed %s, expected %s", r["check"], r["subject"], r["observed"], r["expected"])
-    n_failed = failed.count()
-    if n_failed > max_logged:
-        log.error("%d more failed findings not logged", n_failed - max_logged)
+def report(findings: DataFrame) -> bool:
+    """Log each failed check with its number of findings and an example; return the overall verdict."""
+    failed = findings.where("NOT passed AND check <> 'overall'").groupBy("check")
+    example = F.min(F.struct("subject", "observed", "expected")).alias("first")
+    for r in failed.agg(F.count(F.lit(1)).alias("n"), example).orderBy("check").collect():
+        log.error("check %s failed with %d findings, such as %s: observed %s, expected %s", r["check"], r["n"], *r["first"])
     overall = findings.where("check = 'overall'").select("passed").first()
     return bool(overall and overall["passed"])
 

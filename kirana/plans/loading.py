@@ -14,20 +14,21 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import approx, facts, quality, rules, sales
 from kirana.operators.base import unique_products, valid_orders
 from kirana.schema import PRODUCTS, TRANSACTIONS
-from kirana.session import run_folder
+from kirana.session import ensure_checkpoint_dir, run_folder
 from kirana.sources import brand_rules as rules_io
 from kirana.sources import csv as csv_io
 from kirana.sources import feeds as feeds_io
 from kirana.sources import jdbc as jdbc_io
 from kirana.sources import layout
 from kirana.sources import star_tables
-from kirana.sources.tables import Dataset
+from kirana.sources.tables import Dataset, is_missing
 
 
 class RejectedRows(Exception):
@@ -72,12 +73,35 @@ def load_stores(spark: SparkSession, folder: str, target: str | None = None) ->
     return spark.read.schema(stores.schema).parquet(f"{out}/table")
 
 
+def _with_earlier_stamps(orders: DataFrame, table: str) -> DataFrame:
+    """Give orders without a load time the one they got when ``table`` was last loaded.
+
+    Only those orders' stamps are kept aside, since the table is then replaced.
+    """
+    spark = orders.sparkSession
+    try:
+        earlier = layout.read_orders_by_month(spark, table).select("order_id", F.col("created_timestamp").alias("_earlier"))
+    except AnalysisException as error:
+        if is_missing(error):
+            return orders
+        raise
+    ensure_checkpoint_dir(spark)
+    unstamped = orders.where("created_timestamp IS NULL").select("order_id")
+    stamps = earlier.join(unstamped, "order_id", "left_semi").checkpoint()
+    stamped = orders.join(stamps, "order_id", "left")
+    return stamped.withColumn("created_timestamp", F.coalesce("created_timestamp", "_earlier")).select(orders.columns)
+
+
 def load_orders_table(spark: SparkSession, orders: DataFrame, stores: DataFrame, target: str) -> DataFrame:
-    """Load raw order lines: drop replayed copies, quarantine rule breakers, write by month."""
+    """Load raw order lines: drop replayed copies, quarantine rule breakers, write by month.
+
+    The table at ``target`` is replaced as a whole.  Loading the same input
+    again leaves the same rows, load times included.
+    """
     flagged = rules.order_reasons(orders.dropDuplicates(["order_id"]), stores)
     ok, bad = rules.split_accepted(flagged)
     bad.select("order_id", "reasons").write.mode("overwrite").parquet(f"{target}/quarantine")
-    layout.write_orders_by_month(_stamp(ok), f"{target}/table")
+    layout.write_orders_by_month(_stamp(_with_earlier_stamps(ok, f"{target}/table")), f"{target}/table", whole=True)
     return layout.read_orders_by_month(spark, f"{target}/table").drop("order_month")
 
 

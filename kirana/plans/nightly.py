@@ -23,16 +23,23 @@ from kirana.sources import feeds as feeds_io
 from kirana.sources import layout
 
 
+def batch_key(batch: DataFrame) -> str:
+    """A name for a batch from its rows alone, so that a repeated batch replaces its own output only."""
+    row = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(batch.columns)).cast("decimal(38,0)"))).first()
+    return f"{row[0]}_{abs(int(row[1] or 0))}"
+
+
 def merge_order_batch(
     spark: SparkSession, order_table: str, batch: DataFrame, stores: DataFrame, quarantine: str
 ) -> DataFrame:
     """Insert the batch's valid orders whose ``order_id`` is absent; return the merged table.
 
-    Copies of an order share its date, so the anti join against the table
+    Broken rows go to the batch's own partition of ``quarantine``; earlier
+    batches' rows stay.  Copies of an order share its date, so the anti join against the table
     only reads the months the batch touches.
     """
     flagged = rules.order_reasons(batch.dropDuplicates(["order_id"]), stores)
-    flagged.where(F.size("reasons") > 0).select("order_id", "reasons").write.mode("overwrite").parquet(quarantine)
+    flagged.where(F.size("reasons") > 0).select("order_id", "reasons").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_key(batch)}")
     incoming = valid_orders(batch, stores)
     # Bounded by the months of the date window.
     months = [r["m"] for r in incoming.select(month_start("order_date").alias("m")).distinct().collect()]
@@ -60,6 +67,6 @@ def nightly_refresh(
     append_pending(spark, valid, transactions_table, copies, f"{work}/pending")
     transactions = spark.read.schema(TRANSACTIONS).parquet(transactions_table)
     findings = audit_tables(products, stores, orders, transactions, brand_rules)
-    findings.write.mode("overwrite").parquet(f"{work}/findings")
+    findings.write.mode("overwrite").parquet(f"{work}/findings/batch={batch_key(batch)}")
     feeds_io.publish_feeds({"monthly_sales": sales.monthly_sales(valid)}, f"{work}/feeds")
     return feeds_io.read_feed(spark, f"{work}/feeds", "monthly_sales").orderBy("month")

@@ -54,6 +54,17 @@ def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -
     )
 
 
+def import_csv(spark: SparkSession, path: str, table: str, target: str) -> DataFrame:
+    """Read a star table's CSV into a Parquet table at ``target`` and return that.
+
+    Every field of every row is parsed before any row is returned, so one
+    malformed field fails the import whatever columns are used later.
+    """
+    imported = read_csv(spark, path, table)
+    imported.write.mode("overwrite").parquet(target)
+    return spark.read.schema(imported.schema).parquet(target)
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the CSV form of a star table (products, stores, orders or transactions)."""
     return read_csv_with_schema(spark, path, csv_schema(table))

@@ -29,11 +29,11 @@ def with_order_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_month", month_start("order_date"))
 
 
-def write_orders_by_month(orders: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite") -> None:
+def write_orders_by_month(orders: DataFrame, path: str, partitions: int | None = None, mode: str = "overwrite", whole: bool = False) -> None:
     """Write orders under ``path/order_month=YYYY-MM-01/``.
 
-    ``overwrite`` replaces only the months present in ``orders``; ``append``
-    adds files beside the existing ones.
+    ``overwrite`` replaces only the months present in ``orders``, or the
+    ``whole`` table; ``append`` adds files beside the existing ones.
     """
     spark = orders.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,7 +44,7 @@ def write_orders_by_month(orders: DataFrame, path: str, partitions: int | None =
     )
     (
         laid.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("order_month")
         .parquet(path)
     )

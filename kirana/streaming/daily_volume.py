@@ -19,6 +19,7 @@ restarted query resume where it stopped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,7 @@ from kirana.functions.measures import month_start
 from kirana.operators.base import order_rules
 from kirana.operators.sales import daily_volume_rows
 from kirana.sources import layout
+from kirana.sources.tables import is_missing
 from kirana.streaming.transactions import order_stream
 
 
@@ -34,8 +36,10 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 def latest_daily(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:

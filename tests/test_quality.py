@@ -159,7 +159,7 @@ def test_audit_reports_every_failure_and_overall(spark):
     bad = orders_df(spark, [order(1, 1, day=dt.date(2023, 6, 1), quantity=0)])
     findings = quality.validate(p, s, bad, t, r, bad, min_products=1, min_orders=1, min_families=1)
     rows = {(x["check"], x["subject"]): x["passed"] for x in findings.collect()}
-    assert rows[("invalid_measures", "quantity")] is False
+    assert rows[("invalid_measures", None)] is False
     assert rows[("order_date_coverage", None)] is False
     assert rows[("overall", None)] is False
 
