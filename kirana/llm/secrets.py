@@ -25,26 +25,26 @@ SHORTEST_VALUE = 12
 TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE = 1_000
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def spans(text: Column, pattern: str, rank: int, kind: str, value: tuple[int, int] | None = None) -> Column:
+def spans(text: Column, pattern: str, rank: int, kind: str, value: tuple[int, int] = (0, 1)) -> Column:
     """Spans of the pattern's matches, leftmost first and without overlap, in code points.
 
-    What stands between the matches gives their places.  ``value`` is a group
-    and the least length it needs.
+    The lengths of the matches and of what stands between them add up to their
+    places, in one pass.  ``value`` is a group and the least length it needs.
     """
-    match, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    between, match, group = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(value[0]))
+    parts = F.arrays_zip(between.alias("gap"), match.alias("match"), group.alias("group"))
 
-    def place(_: Column, i: Column) -> Column:
-        start = F.length(F.array_join(F.slice(between, 1, i + 1), "")) + F.length(F.array_join(F.slice(match, 1, i), ""))
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(F.get(match, i))).alias("end"), F.lit(kind).alias("kind"))
+    def add(seen: Column, part: Column) -> Column:
+        start = seen.at + F.length(part["gap"])
+        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("value"))
+        return F.struct(end.alias("at"), F.when(F.length(part["group"]) >= value[1], F.concat(seen.found, F.array(span))).otherwise(seen.found).alias("found"))
 
-    found = F.transform(match, place)
-    if value:
-        group = F.regexp_extract_all(text, F.lit(pattern), F.lit(value[0]))
-        found = F.filter(found, lambda _, i: F.length(F.get(group, i)) >= value[1])
-    return F.when(text.rlike(pattern), found).otherwise(F.array()).cast(SPANS)
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    return F.when(text.rlike(pattern), F.aggregate(parts, none, add, lambda seen: seen.found)).otherwise(F.array().cast(SPANS))
 
 
 def spelled(found: Column) -> Column:
@@ -93,9 +93,8 @@ def find_secrets(documents: DataFrame, samples: DataFrame, threshold: float = 1.
     ratios = F.array(*[F.lit(float(r)) for r in transition_ratios(samples)])
     text = F.coalesce("text", F.lit(""))
     certain = F.concat(spans(text, ASSIGN, 0, "assign", (1, SHORTEST_VALUE)), spans(text, ACCESS, 1, "access"), spans(text, HEX, 2, "hex"))
-    read = documents.select("doc_id", text.alias("text"), F.array_sort(certain).alias("base"), spans(text, TOKEN, 3, "random").alias("tokens"), ratios.alias("ratios"))
-    token = "substring(text, t.start + 1, t.end - t.start)"
-    score = f"aggregate(sequence(1, t.end - t.start - 1), 0D, (s, i) -> s + ratios[{_pair(token, 'i')}]) / (t.end - t.start - 1)"
+    read = documents.select("doc_id", F.array_sort(certain).alias("base"), spans(text, TOKEN, 3, "random").alias("tokens"), ratios.alias("ratios"))
+    score = f"aggregate(sequence(1, t.end - t.start - 1), 0D, (s, i) -> s + ratios[{_pair('t.value', 'i')}]) / (t.end - t.start - 1)"
     added = F.expr(f"filter(tokens, t -> not exists(base, b -> b.start < t.end and t.start < b.end) and {score} > {threshold})")
     return read.select("doc_id", "base", F.array_sort(F.concat("base", added)).alias("found"))
 
