@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.llm.words import SPACES, run_hashes, split_table, text_chunks, word_spans
+from kirana.session import ensure_checkpoint_dir
 
 DEPTH = 6
 FEWEST_WORDS = 3
+BROADCAST_TEMPLATES = 1_000
 VARIABLE_MARKS = b"0123456789@/=_\\"
 WORDS = split_table(SPACES)
 
@@ -76,7 +78,20 @@ def recurring_templates(lines: DataFrame, documents: int) -> DataFrame:
     """
     apart = lines.groupBy("template", "company").agg(F.count("*").alias("n"))
     counts = apart.groupBy("template").agg(F.count("*").alias("texts"), F.sum("n").alias("lines"))
-    return counts.where((F.col("texts") >= documents) & (10 * F.col("texts") >= F.col("lines"))).select("template")
+    return counts.where((F.col("texts") >= documents) & (10 * F.col("texts") >= F.col("lines"))).select("template", "lines")
+
+
+def _boilerplate_lines(lines: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose template is in ``recurring``.
+
+    The ``BROADCAST_TEMPLATES`` most frequent templates are looked up on each
+    task, and their lines are then spread by text; any other template has too
+    small a share of all lines to burden the task that gets it.
+    """
+    frequent = recurring.orderBy(F.desc("lines"), "template").limit(BROADCAST_TEMPLATES).select("template", F.lit(True).alias("frequent"))
+    marked = lines.join(F.broadcast(frequent), "template", "left")
+    spread = marked.withColumn("key", F.when(F.col("frequent"), F.col("row_key")).otherwise(F.col("template")))
+    return spread.join(recurring.select(F.col("template").alias("key"), F.lit(True).alias("seen")), "key", "left").where("frequent or seen")
 
 
 def without_boilerplate(documents: DataFrame, min_documents: int = 5) -> DataFrame:
@@ -89,7 +104,9 @@ def without_boilerplate(documents: DataFrame, min_documents: int = 5) -> DataFra
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
     lines = _line_rows(documents.select(key.alias("row_key"), "text"))
     # The line table is read twice: once to count, once to look up.
-    found = lines.join(recurring_templates(lines, min_documents), "template").groupBy("row_key").agg(F.collect_set("line").alias("dropped_lines"))
+    ensure_checkpoint_dir(documents.sparkSession)
+    recurring = recurring_templates(lines, min_documents).checkpoint()
+    found = _boilerplate_lines(lines, recurring).groupBy("row_key").agg(F.collect_set("line").alias("dropped_lines"))
     base, other = documents.alias("d"), found.alias("f")
     rest = F.array_join(F.filter(F.split("d.text", "\n", -1), lambda _, i: ~F.array_contains("f.dropped_lines", i)), "\n")
     text = F.when(F.col("f.dropped_lines").isNull(), F.col("d.text")).otherwise(rest).alias("text")
