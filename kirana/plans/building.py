@@ -151,11 +151,12 @@ def build_catalog_table(
     built = spark.read.schema(PRODUCTS).parquet(staged)
     if gate:
         bad = quality.brand_product_violations(built, rules)
-        hits = bad.limit(20).collect()
+        # Bounded by the brands, categories and reasons, not by the products.
+        hits = bad.groupBy("brand", "category", "reason").count().collect()
         if hits:
             for h in hits:
-                log.error("brand rule violation: %s %s %s (%s)", h["sku_code"], h["brand"], h["category"], h["reason"])
-            raise BrandRuleViolation(f"{len(hits)}+ products break the brand rules; catalog not written")
+                log.error("brand rule violation: %d products of %s in %s (%s)", h["count"], h["brand"], h["category"], h["reason"])
+            raise BrandRuleViolation(f"{sum(h['count'] for h in hits)} products break the brand rules; catalog not written")
     built.write.mode("overwrite").parquet(f"{target}/table")
     catalog_table = spark.read.schema(PRODUCTS).parquet(f"{target}/table")
     csv_io.write_csv(catalog_table, f"{target}/csv")
@@ -334,7 +335,7 @@ def _ids_complete(written: DataFrame, n: int) -> bool:
 def full_rebuild(
     spark: SparkSession,
     folder: str,
-    stores_total: int | None = None,
+    stores_total: int = 2000,
     start: dt.date = WINDOW_START,
     end: dt.date = WINDOW_END,
     per_cycle: int = 200,
@@ -344,20 +345,17 @@ def full_rebuild(
 ) -> DataFrame:
     """Rebuild stores, catalog, orders and transactions from specifications, then audit.
 
-    Without ``stores_total`` the rebuilt network has as many stores as the
-    folder's current store table, so a rebuild keeps the dataset's scale.
-    Returns the audit findings; the tables are under ``target``.
+    Built orders are numbered without gaps, so a transaction's id follows from
+    its order's.  Returns the audit findings; the tables are under ``target``.
     """
     from kirana.plans.audit import audit_tables
 
     out = target or run_folder(spark, "rebuild")
     d = Dataset(spark, folder)
-    if stores_total is None:
-        stores_total = d.stores.count()
     stores = build_stores_table(d.store_formats, d.city_list, f"{out}/stores", stores_total, seed)
     products = build_catalog_table(d.family_templates, d.filler_specs, d.brand_rules, f"{out}/products", seed)
     orders = build_orders_table(stores, products, f"{out}/orders", start, end, per_cycle, None, seed)
-    tx = facts.derive_transactions(valid_orders(orders, stores, start, end, deduplicate=False), copies)
+    tx = facts.arithmetic_transactions(valid_orders(orders, stores, start, end, deduplicate=False), copies)
     tx.write.mode("overwrite").parquet(f"{out}/transactions")
     transactions = spark.read.parquet(f"{out}/transactions")
     return audit_tables(products, stores, orders, transactions, d.brand_rules, start=start, end=end)
