@@ -1,15 +1,14 @@
 """Benchmark items that leaked into training documents, edited copies included.
 
-Three words in a row that are rare in the corpus seed a comparison: a
-document and a test item that share a seed are aligned around it, word by
-word, by Smith and Waterman's local alignment.  Its score, against that of
-the item with itself, tells copies with changed, missing or added words from
-chance.
-
-Rarity is relative: of every few neighbouring word triples of an item the one
-with the fewest occurrences in the whole corpus is a seed.  So an item that
-leaked a million times still has seeds, and any stretch of it that survived
-editing holds one.
+Three words in a row that a document and a test item share seed a comparison:
+the two are aligned around them, word by word, by Smith and Waterman's local
+alignment.  Its score, against that of the item with itself, tells copies with
+changed, missing or added words from chance.
+
+Every word triple of an item is a seed, so a copy is compared wherever three
+words in a row survived.  Most seeds meet by chance: an alignment cannot score
+more than the item's words that stand in the passage at all, and passages with
+too few of them are not aligned.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ from pyspark.sql import functions as F
 from kirana.llm.words import letter_table, run_hashes, text_chunks, word_spans
 
 SEED_WORDS = 3
-WINDOW = 4
 MATCH, MISS, GAP = 2, -1, 1
 BLOCK_ITEMS = 20_000
+PAIRS = 1 << 20
 WORDS = letter_table()
 WORDS[ord("0") : ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
 
@@ -71,9 +70,6 @@ class TestItems:
     seed_item: np.ndarray
     seed_at: np.ndarray
 
-    def only(self, chosen: np.ndarray) -> TestItems:
-        return TestItems(self.ids, self.words, self.bounds, self.seed[chosen], self.seed_item[chosen], self.seed_at[chosen])
-
 
 def _read_items(items: DataFrame) -> TestItems:
     table = items.select("item_id", "text").toArrow().combine_chunks()
@@ -89,39 +85,6 @@ def _read_items(items: DataFrame) -> TestItems:
     return TestItems(table["item_id"].combine_chunks(), word, bounds, seed[order], item[at][order], (at - bounds[item[at]])[order])
 
 
-def _corpus_counts(documents: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """How often each of the sorted ``keys`` occurs in all documents."""
-    sieve = _sieve(keys)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(len(keys), np.int64)
-        for batch in batches:
-            for _, data, offsets in text_chunks(batch.column("text")):
-                row, _, _, word = _words(data, offsets)
-                count += np.bincount(_find(keys, sieve, _seeds(row, word)[1])[1], minlength=len(keys))
-        seen = np.flatnonzero(count)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count[seen])], ["key", "n"])
-
-    found = documents.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(keys), np.int64)
-    out[np.asarray(found["key"], np.int64)] = np.asarray(found["n"], np.int64)
-    return out
-
-
-def _rarest(items: TestItems, count: np.ndarray) -> np.ndarray:
-    """Seeds that are the rarest of some WINDOW neighbouring ones (all of them in a shorter item)."""
-    order = np.lexsort([items.seed_at, items.seed_item])
-    item, n = items.seed_item[order], count[order]
-    kept = np.zeros(len(order), bool)
-    for first in range(len(order)):
-        last = min(first + WINDOW, int(np.searchsorted(item, item[first], "right")))
-        if last - first == WINDOW or first == 0 or item[first - 1] != item[first]:
-            kept[first + int(np.argmin(n[first:last]))] = True
-    out = np.zeros(len(order), bool)
-    out[order] = kept
-    return out
-
-
 def _align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best local alignment of each row of ``item`` with the same row of ``passage``.
 
@@ -149,32 +112,47 @@ def _align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best >> 32, best & (unit - 1), end
 
 
+def _common_words(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """How many words of each row of ``item`` stand anywhere in the same row of ``passage``."""
+    out = np.zeros(len(item), np.int64)
+    for word in item.T:
+        out += ((passage == word[:, None]) & (word[:, None] != 0)).any(1)
+    return out
+
+
 def _matches(items: TestItems, sieve: np.ndarray, data: np.ndarray, offsets: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
     """(row, item, similarity, first byte, end byte) of the best alignment of each row and item."""
     row, start, end, word = _words(data, offsets)
-    at, seed = _seeds(row, word)
+    seen, seed = _seeds(row, word)
     hit, first = _find(items.seed, sieve, seed)
     several = np.searchsorted(items.seed, seed[hit], "right") - first
-    at = np.repeat(at[hit], several)
-    known = np.repeat(first - np.cumsum(several) + several, several) + np.arange(several.sum())
-    item = items.seed_item[known]
-    size = np.diff(items.bounds)[item]
-    # Seeds on nearly one diagonal lead to the same alignment.
-    shift = at - items.seed_at[known]
-    _, one = np.unique(np.stack([item, row[at], shift // np.maximum(size // 4, 1)], 1), axis=0, return_index=True)
     bounds = np.searchsorted(row, np.arange(len(offsets) + 1))
     found = []
-    for group in np.array_split(one, len(one) // 256 + 1):
-        if not len(group):
-            continue
-        m, r = size[group], row[at[group]]
-        low = np.maximum(shift[group] - m // 2, bounds[r])
-        high = np.minimum(shift[group] + m + m // 2, bounds[r + 1])
-        across, down = np.arange(m.max()), np.arange((high - low).max())
-        a = np.where(across < m[:, None], items.words[np.minimum(items.bounds[item[group]][:, None] + across, len(items.words) - 1)], 0)
-        b = np.where(down < (high - low)[:, None], word[np.minimum(low[:, None] + down, len(word) - 1)], 0)
-        score, begin, last = _align(a, b)
-        found.append(np.stack([r, item[group], score / (MATCH * m), start[low + begin], end[low + np.minimum(last, high - low - 1)]], 1))
+    # Many items can share a seed: about PAIRS places and items are compared at a time.
+    for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(np.cumsum(several) // PAIRS)) + 1):
+        n = several[part]
+        at = np.repeat(seen[hit[part]], n)
+        known = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item = items.seed_item[known]
+        size = np.diff(items.bounds)[item]
+        # Seeds on nearly one diagonal lead to the same alignment.
+        shift = at - items.seed_at[known]
+        _, one = np.unique(np.stack([item, row[at], shift // np.maximum(size // 4, 1)], 1), axis=0, return_index=True)
+        for group in np.array_split(one, len(one) // 256 + 1):
+            if not len(group):
+                continue
+            m, r = size[group], row[at[group]]
+            low = np.maximum(shift[group] - m // 2, bounds[r])
+            high = np.minimum(shift[group] + m + m // 2, bounds[r + 1])
+            across, down = np.arange(m.max()), np.arange((high - low).max())
+            a = np.where(across < m[:, None], items.words[np.minimum(items.bounds[item[group]][:, None] + across, len(items.words) - 1)], 0)
+            b = np.where(down < (high - low)[:, None], word[np.minimum(low[:, None] + down, len(word) - 1)], 0)
+            near = _common_words(a, b) >= similarity * m
+            if not near.any():
+                continue
+            m, r, low, high = m[near], r[near], low[near], high[near]
+            score, begin, last = _align(a[near], b[near])
+            found.append(np.stack([r, item[group[near]], score / (MATCH * m), start[low + begin], end[low + np.minimum(last, high - low - 1)]], 1))
     table = np.concatenate(found) if found else np.zeros((0, 5))
     table = table[table[:, 2] >= similarity]
     table = table[np.lexsort([-table[:, 2], table[:, 1], table[:, 0]])]
@@ -182,20 +160,15 @@ def _matches(items: TestItems, sieve: np.ndarray, data: np.ndarray, offsets: np.
     return *table[:, :2].astype(np.int64).T, table[:, 2], *table[:, 3:].astype(np.int64).T
 
 
-def test_item_blocks(documents: DataFrame, benchmark: DataFrame) -> list[TestItems]:
+def test_item_blocks(benchmark: DataFrame) -> list[TestItems]:
     """All items with their seeds, in blocks of about BLOCK_ITEMS, so that each fits in a task.
 
     Items of fewer than three words have no seed and are never found; null
     texts count as empty.
     """
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
-    out = []
-    for k in range(blocks):
-        items = _read_items(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k))
-        if len(items.seed):
-            keys, at = np.unique(items.seed, return_inverse=True)
-            out.append(items.only(_rarest(items, _corpus_counts(documents, keys)[at])))
-    return out
+    read = [_read_items(benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)) for k in range(blocks)]
+    return [items for items in read if len(items.seed)]
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.5) -> DataFrame:
@@ -223,13 +196,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, similarity: f
 
         return documents.select("doc_id", "text").mapInArrow(run, schema)
 
-    found = [search(items) for items in test_item_blocks(documents, benchmark)]
+    found = [search(items) for items in test_item_blocks(benchmark)]
     return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
 def without_contamination(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.5) -> DataFrame:
     """The rows of ``documents`` that hold no copy of a test item, with all their columns."""
-    for items in test_item_blocks(documents, benchmark):
+    for items in test_item_blocks(benchmark):
         documents = documents.mapInArrow(_clean_rows(items, similarity), documents.schema)
     return documents
 
