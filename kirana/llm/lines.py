@@ -5,11 +5,10 @@ their first words; what lies deeper is a variable field, and so is any word
 with a digit or a mark of an address, path or assignment.  Lines that end in
 one leaf are instances of one template ("Page 3 of 20", "Page 4 of 7").
 
-A template recurs when it stands in many different documents.  Copies of a
-document hold the same lines in the same company, so an occurrence counts
-together with the beginning of the longest other line of its document: the
-paragraphs of a text copied a thousand times are not boilerplate, a footer
-under a thousand texts is.
+A template recurs when it stands in many different texts.  Texts that are
+copies of each other, edited ones included, count as one: the paragraphs of a
+text copied a thousand times are not boilerplate, a footer under a thousand
+texts is, however often one of them is copied.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kirana.llm.near_copies import near_copies
 from kirana.llm.words import SPACES, run_hashes, split_table, text_chunks, word_spans
 from kirana.session import ensure_checkpoint_dir
 
@@ -32,7 +32,7 @@ WORDS = split_table(SPACES)
 
 
 def parsed_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, line number, template, company) of each line of FEWEST_WORDS words or more."""
+    """(row, line number, template) of each line of FEWEST_WORDS words or more."""
     folded = WORDS[data]
     row, start, end = word_spans(folded > 0, offsets)
     marks = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(VARIABLE_MARKS, np.uint8)))])
@@ -44,41 +44,28 @@ def parsed_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     head = run_hashes(word, first, first + np.minimum(count, DEPTH))
     template = head * np.uint64(31) + count.astype(np.uint64)
     row, number = row[first], line[first] - breaks[offsets[row[first]]] - row[first]
-    # The longest line of each row and the one after it, for the longest itself.
-    order = np.lexsort([number, -count, row])
-    top = np.flatnonzero(np.concatenate([[True], row[order][1:] != row[order][:-1]])) if len(row) else np.zeros(0, np.int64)
-    longest, second = np.zeros(len(offsets), np.int64), np.full(len(offsets), -1)
-    longest[row[order[top]]] = order[top]
-    more = top[np.diff(np.append(top, len(row))) > 1]
-    second[row[order[more]]] = order[more + 1]
-    other = np.where(longest[row] == np.arange(len(row)), second[row], longest[row])
-    company = np.where(other >= 0, head[other], np.uint64(0)) if len(row) else head
     kept = count >= FEWEST_WORDS
-    return row[kept], number[kept], template[kept], company[kept]
+    return row[kept], number[kept], template[kept]
 
 
 def _line_rows(keyed: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in text_chunks(batch.column("text")):
-                row, number, template, company = parsed_lines(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row_key").take(pa.array(row + at)), pa.array(number, pa.int32()), pa.array(template.view(np.int64)), pa.array(company.view(np.int64))],
-                    ["row_key", "line", "template", "company"],
-                )
+                row, number, template = parsed_lines(data, offsets)
+                keys = [batch.column(c).take(pa.array(row + at)) for c in ("row_key", "text_key")]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(number, pa.int32()), pa.array(template.view(np.int64))], ["row_key", "text_key", "line", "template"])
 
-    return keyed.select("row_key", "text").mapInArrow(run, "row_key long, line int, template long, company long")
+    return keyed.select("row_key", "text_key", "text").mapInArrow(run, "row_key long, text_key long, line int, template long")
 
 
-def recurring_templates(lines: DataFrame, documents: int) -> DataFrame:
-    """Templates in the company of at least ``documents`` different texts.
-
-    A tenth of a template's lines must be in different company, too: the few
-    edits of a large group of near copies don't make their text boilerplate.
-    """
-    apart = lines.groupBy("template", "company").agg(F.count("*").alias("n"))
-    counts = apart.groupBy("template").agg(F.count("*").alias("texts"), F.sum("n").alias("lines"))
-    return counts.where((F.col("texts") >= documents) & (10 * F.col("texts") >= F.col("lines"))).select("template", "lines")
+def recurring_templates(lines: DataFrame, copies: DataFrame, documents: int) -> DataFrame:
+    """Templates in at least ``documents`` different texts; those with one root in ``copies`` count as one."""
+    apart = lines.groupBy("template", "text_key").agg(F.count("*").alias("n"))
+    rooted = apart.join(copies.select(F.col("node").alias("text_key"), "root"), "text_key", "left")
+    classes = rooted.groupBy("template", F.coalesce("root", "text_key").alias("class")).agg(F.sum("n").alias("n"))
+    counts = classes.groupBy("template").agg(F.count("*").alias("texts"), F.sum("n").alias("lines"))
+    return counts.where(F.col("texts") >= documents).select("template", "lines")
 
 
 def _boilerplate_lines(lines: DataFrame, recurring: DataFrame) -> DataFrame:
@@ -102,10 +89,11 @@ def without_boilerplate(documents: DataFrame, min_documents: int = 5) -> DataFra
     the same lines.
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
-    lines = _line_rows(documents.select(key.alias("row_key"), "text"))
+    keyed = documents.select(key.alias("row_key"), F.xxhash64("text").alias("text_key"), "text")
+    lines = _line_rows(keyed)
     # The line table is read twice: once to count, once to look up.
     ensure_checkpoint_dir(documents.sparkSession)
-    recurring = recurring_templates(lines, min_documents).checkpoint()
+    recurring = recurring_templates(lines, near_copies(keyed), min_documents).checkpoint()
     found = _boilerplate_lines(lines, recurring).groupBy("row_key").agg(F.collect_set("line").alias("dropped_lines"))
     base, other = documents.alias("d"), found.alias("f")
     rest = F.array_join(F.filter(F.split("d.text", "\n", -1), lambda _, i: ~F.array_contains("f.dropped_lines", i)), "\n")
