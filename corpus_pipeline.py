@@ -30,12 +30,15 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, once.
+    """Keep one row of each near-duplicate class: the one with the smallest id, then text hash.
 
-    Documents without an id go: none of them can be told from its copies.
+    Rows are told apart by id and text, so different texts under one id, or
+    without an id, are each judged by their own class.
     """
-    classes = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    classes = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=4, distance=4)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("kept_row"))
+    return docs.join(kept, row == F.col("kept_row"), "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

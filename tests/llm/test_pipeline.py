@@ -18,3 +18,11 @@ def test_stages_shrink_and_keep_columns(spark, data_dir, scratch):
         if i < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     assert {"doc_id", "token_ids"} <= set(docs.columns)
+
+
+def test_near_dedup_keeps_texts_without_their_own_id(spark):
+    texts = {c: " ".join(f"{c}{i}" for i in range(40)) for c in "abcdef"}
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (None, "e"), (None, "a"), (3, "f"), (3, "f")]
+    docs = spark.createDataFrame([(i, texts[c]) for i, c in rows], "doc_id long, text string")
+    got = [(r.doc_id, r.text[0]) for r in corpus_pipeline.keep_one_near_duplicate(spark, docs, "").collect()]
+    assert sorted(got, key=lambda r: r[1]) == [(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f")]
