@@ -46,17 +46,19 @@ LONGEST_EXAMPLE = 80
 def leaf_blocks(html: str) -> list[tuple[tuple[tuple[str, ...], ...], str]]:
     """(path, text) of each block with text, in page order.
 
-    A path holds the open elements, each as its tag and the words of its class,
-    id and role.  Scripts, styles, forms' fields and comments are no text.
+    A path holds the different open elements, however deep, and the innermost
+    one last, each as its tag and the words of its class, id and role.  Scripts, styles, forms' fields and comments are no text.
     Inline elements don't split a word.  Character references are decoded and
     white space becomes one space.
     """
     out, open_, text = [], [], []
+    # The different elements around each open one, and around the next.
+    around = [()]
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            out.append((tuple(open_[:12] + open_[-4:] if len(open_) > 16 else open_), joined))
+            out.append(((*around[-2], open_[-1]) if open_ else (), joined))
         text.clear()
 
     at = 0
@@ -72,12 +74,14 @@ def leaf_blocks(html: str) -> list[tuple[tuple[tuple[str, ...], ...], str]]:
         if m[2]:
             places = [i for i, names in enumerate(open_) if names[0] == tag]
             if places:
-                del open_[places[-1] :]
+                del open_[places[-1] :], around[places[-1] + 1 :]
         elif tag not in VOID:
             if tag in NO_NESTING and open_ and open_[-1][0] == tag:
                 open_.pop()
+                around.pop()
             names = " ".join("".join(x) for x in NAMES.findall(m[4])) if m[4] else ""
             open_.append((tag, *re.findall("[a-z]+", names.lower())))
+            around.append(around[-1] if open_[-1] in around[-1] else (*around[-1], open_[-1]))
     text.append(html[at:])
     flush()
     return out
