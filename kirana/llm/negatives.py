@@ -113,8 +113,8 @@ def _search(count: int, same_label: bool, low: int, high: int):
                         least, most = np.array([LEAST + 1]), np.array([MOST])
                         allowed &= block.ids != anchor
                     else:
-                        positive = np.array(anchors.field("scores")[i].as_py(), np.int64)
-                        least, most = -(-low * positive // 100), high * positive // 100
+                        positive = anchors.field("scores")[i].as_py()
+                        least, most = np.array([-(-low * s // 100) for s in positive]), np.array([high * s // 100 for s in positive])
                     for window, at, scores in block.best(asked[i].astype(kind), allowed, least, most, count):
                         found.append((np.full(len(at), anchor), np.full(len(at), window), block.ids[at], scores.astype(np.int64)))
                 if found:
