@@ -41,11 +41,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV with an explicit positional schema; fail on any malformed line."""
+    """Read header CSV with an explicit positional schema; fail on any malformed line.
+
+    Only text can hold line breaks, so a table without text columns is read in
+    parallel pieces of its files, and others one task a file.
+    """
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
-        .option("multiLine", True)
+        .option("multiLine", any(isinstance(f.dataType, T.StringType) for f in schema))
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("nullValue", _NULL_MARKER)
