@@ -14,13 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kirana.functions.measures import mean
-from kirana.operators.base import ordered, unique_products
+from kirana.operators.base import order_rules, ordered, unique_products
 from kirana.schema import WINDOW_END, WINDOW_START
 
 MIN_PRODUCTS = 100_000
 MIN_ORDERS = 900_000_000
 
 
+def table_rows(df: DataFrame, name: str, minimum: int | None) -> DataFrame:
+    """A table's stored row count against its minimum size, if it has one."""
+    m = F.lit(minimum).cast("bigint")
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"),
+        "row_count",
+        m.alias("minimum"),
+        F.coalesce(F.col("row_count") >= m, F.lit(True)).alias("passed"),
+    )
+
+
 def row_counts(
     products: DataFrame,
     stores: DataFrame,
@@ -30,24 +41,20 @@ def row_counts(
     min_orders: int | None = MIN_ORDERS,
 ) -> DataFrame:
     """Stored row counts of the four tables, with minimum sizes for products and orders."""
-
-    def one(df: DataFrame, name: str, minimum: int | None) -> DataFrame:
-        m = F.lit(minimum).cast("bigint")
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"),
-            "row_count",
-            m.alias("minimum"),
-            F.coalesce(F.col("row_count") >= m, F.lit(True)).alias("passed"),
-        )
-
     return (
-        one(products, "products", min_products)
-        .unionByName(one(stores, "stores", None))
-        .unionByName(one(orders, "orders", min_orders))
-        .unionByName(one(transactions, "transactions", None))
+        table_rows(products, "products", min_products)
+        .unionByName(table_rows(stores, "stores", None))
+        .unionByName(table_rows(orders, "orders", min_orders))
+        .unionByName(table_rows(transactions, "transactions", None))
     )
 
 
+def lost_transactions(orders: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How many transactions name an order that isn't stored."""
+    lost = transactions.select("order_id").join(orders.select("order_id"), "order_id", "left_anti")
+    return lost.agg(F.count(F.lit(1)).alias("orphan_count")).select(F.lit("order_transactions.order_id -> store_orders").alias("relation"), "orphan_count")
+
+
 def orphan_orders(stores: DataFrame, orders: DataFrame, transactions: DataFrame) -> DataFrame:
     """Orders whose store is missing and transactions whose order is missing.
 
@@ -61,13 +68,7 @@ def orphan_orders(stores: DataFrame, orders: DataFrame, transactions: DataFrame)
         .agg(F.count_distinct("order_id").alias("orphan_count"))
         .select(F.lit("store_orders.store_id -> stores").alias("relation"), "orphan_count")
     )
-    no_order = (
-        transactions.select("order_id")
-        .join(orders.select("order_id"), "order_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphan_count"))
-        .select(F.lit("order_transactions.order_id -> store_orders").alias("relation"), "orphan_count")
-    )
-    return no_store.unionByName(no_order).withColumn("passed", F.col("orphan_count") == 0)
+    return no_store.unionByName(lost_transactions(orders, transactions)).withColumn("passed", F.col("orphan_count") == 0)
 
 
 def order_date_coverage(orders: DataFrame, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END) -> DataFrame:
@@ -123,6 +124,29 @@ def brand_product_violations(products: DataFrame, rules: DataFrame) -> DataFrame
     )
 
 
+def brand_audit(products: DataFrame, rules: DataFrame) -> DataFrame:
+    """How each brand of the catalog or the rules keeps to the rules.
+
+    ``forbidden_products`` are products in a category that the brand's rule
+    doesn't list, or all of them if it has none.  Products of an unlisted
+    sub-brand are counted but don't fail the brand.
+    """
+    told = rules.select("brand", "categories", "sub_brands")
+    p = unique_products(products).select(F.col("brand").alias("_brand"), "category", "sub_brand")
+    judged = p.join(told, F.col("_brand") == F.col("brand"), "left")
+    allowed = F.coalesce(F.array_contains("categories", F.col("category")), F.lit(False))
+    listed = F.coalesce(F.array_contains("sub_brands", F.col("sub_brand")), F.lit(False))
+    counts = judged.groupBy("_brand").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count_if(~allowed).alias("forbidden_products"),
+        F.count_if(F.col("sub_brand").isNotNull() & ~listed).alias("unknown_sub_brands"),
+    )
+    both = told.select("brand", F.col("categories").isNotNull().alias("in_document")).join(counts, F.col("brand") == F.col("_brand"), "full")
+    numbers = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("products", "forbidden_products", "unknown_sub_brands")]
+    shown = both.select(F.coalesce("brand", "_brand").alias("brand"), F.coalesce("in_document", F.lit(False)).alias("in_document"), *numbers)
+    return shown.withColumn("passed", F.col("forbidden_products") == 0)
+
+
 def segment_value_ratio(
     valid: DataFrame,
     stores: DataFrame,
@@ -146,12 +170,18 @@ def segment_value_ratio(
         F.sum(F.when(is_high, F.col("total_value"))).alias("_sh"),
         F.count_if(is_high).alias("_nh"),
     )
+    return format_ratio(g, low, high, max_ratio).drop("_sl", "_nl", "_sh", "_nh")
+
+
+def format_ratio(g: DataFrame, low: str, high: str, max_ratio: float) -> DataFrame:
+    """Add the mean order values of two formats, their ratio and its status to their sums and counts."""
     skipped = (F.col("_nl") == 0) | (F.col("_nh") == 0)
     limit = F.lit(Decimal(str(max_ratio)))
     ok = F.col("_sl") * F.col("_nh").cast("decimal(20,0)") <= limit * F.col("_sh") * F.col("_nl").cast("decimal(20,0)")
     low_aov = F.when(~skipped, mean("_sl", "_nl"))
     high_aov = F.when(~skipped, mean("_sh", "_nh"))
     return g.select(
+        "*",
         F.lit(low).alias("low_type"),
         F.lit(high).alias("high_type"),
         low_aov.alias("low_aov"),
@@ -251,13 +281,48 @@ def _finding(df: DataFrame, check: str, subject, observed, expected, passed) ->
     )
 
 
+def order_findings(orders: DataFrame, stores: DataFrame, start: dt.date, end: dt.date, min_orders: int) -> DataFrame:
+    """Findings of all checks on the order table, from one scan of it.
+
+    Copies of an order are brought together once, and one aggregate over the
+    orders gives every figure that the checks compare.
+    """
+    once = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in ("store_id", "order_date", "quantity", "total_value")])
+    known = once.join(stores.select("store_id", "store_type", F.lit(True).alias("_known")), "store_id", "left")
+    valid = order_rules(start, end) & F.col("_known")
+    sold = [F.coalesce(valid & (F.col("store_type") == t), F.lit(False)) for t in ("Mobile", "Supermarket")]
+    figures = known.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("_known").isNull()).alias("orphans"),
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"),
+        F.count_if(F.col("quantity") < 1).alias("bad_quantity"),
+        F.count_if(F.col("total_value") <= 0).alias("bad_value"),
+        *[F.sum(F.when(c, F.col("total_value"))).alias(f"_s{k}") for k, c in zip("lh", sold)],
+        *[F.count_if(c).alias(f"_n{k}") for k, c in zip("lh", sold)],
+    )
+    ratio = format_ratio(figures, "Mobile", "Supermarket", 0.5)
+    text = lambda c: F.col(c).cast("string")
+    none_bad = (F.col("bad_quantity") == 0) & (F.col("bad_value") == 0)
+    covered = F.coalesce((F.col("first") == F.lit(start)) & (F.col("last") == F.lit(end)), F.lit(False))
+    rows = [
+        ("row_counts", F.lit("orders"), text("rows"), F.lit(f">= {min_orders}"), F.col("rows") >= min_orders),
+        ("orphan_orders", F.lit("store_orders.store_id -> stores"), text("orphans"), F.lit("0"), F.col("orphans") == 0),
+        ("order_date_coverage", F.lit(None), F.concat_ws("..", text("first"), text("last")), F.lit(f"{start}..{end}"), covered),
+        ("segment_value_ratio", F.lit("Mobile / Supermarket"), F.coalesce(text("ratio"), "status"), F.lit("<= 0.5"), F.col("status") != "fail"),
+        ("invalid_measures", F.lit(None), F.format_string("quantity %d, value %d", "bad_quantity", "bad_value"), F.lit("quantity 0, value 0"), none_bad),
+    ]
+    names = ("subject", "observed", "expected")
+    told = [F.struct(F.lit(check).alias("check"), *[c.cast("string").alias(n) for n, c in zip(names, texts)], passed.alias("passed")) for check, *texts, passed in rows]
+    return ratio.select(F.inline(F.array(*told)))
+
+
 def audit_findings(
     products: DataFrame,
     stores: DataFrame,
     orders: DataFrame,
     transactions: DataFrame,
     rules: DataFrame,
-    valid: DataFrame,
     start: dt.date = WINDOW_START,
     end: dt.date = WINDOW_END,
     min_products: int = MIN_PRODUCTS,
@@ -269,87 +334,28 @@ def audit_findings(
 
     Checks that list findings (forbidden brand pairs, thin families) give a
     summary row with a NULL subject plus one failing row per finding.  A
-    skipped ratio check passes.
+    skipped ratio check passes.  The order table is read twice: once for its
+    own checks and once for the orders that transactions refer to.
     """
-    parts = []
-    rc = row_counts(products, stores, orders, transactions, min_products, min_orders)
-    parts.append(
-        _finding(
-            rc,
-            "row_counts",
-            F.col("table_name"),
-            F.col("row_count"),
-            F.when(F.col("minimum").isNotNull(), F.concat(F.lit(">= "), F.col("minimum").cast("string"))),
-            F.col("passed"),
-        )
-    )
-    oo = orphan_orders(stores, orders, transactions)
-    parts.append(_finding(oo, "orphan_orders", F.col("relation"), F.col("orphan_count"), "0", F.col("passed")))
-    dc = order_date_coverage(orders, start, end)
-    parts.append(
-        _finding(
-            dc,
-            "order_date_coverage",
-            None,
-            F.concat_ws("..", F.col("min_date").cast("string"), F.col("max_date").cast("string")),
-            F.concat_ws("..", F.col("expected_start").cast("string"), F.col("expected_end").cast("string")),
-            F.col("passed"),
-        )
-    )
-    bp = brand_pair_violations(products, rules)
-    parts.append(
-        _finding(
-            bp.agg(F.count(F.lit(1)).alias("n")), "brand_pair_violations", None, F.col("n"), "0", F.col("n") == 0
-        )
-    )
-    parts.append(
-        _finding(
-            bp,
-            "brand_pair_violations",
-            F.concat_ws(" / ", F.col("brand"), F.col("category")),
-            "forbidden",
-            "allowed",
-            F.lit(False),
-        )
-    )
-    sv = segment_value_ratio(valid, stores)
-    parts.append(
-        _finding(
-            sv,
-            "segment_value_ratio",
-            F.concat_ws(" / ", F.col("low_type"), F.col("high_type")),
-            F.coalesce(F.col("ratio").cast("string"), F.col("status")),
-            "<= 0.5",
-            F.col("status") != "fail",
-        )
-    )
-    fs = family_stats(products, min_families)
-    parts.append(
-        _finding(
-            fs,
-            "family_stats",
-            None,
-            F.col("families"),
-            F.concat(F.lit(">= "), F.col("min_families").cast("string")),
-            F.col("passed"),
-        )
-    )
-    tf = thin_families(products, min_skus)
-    parts.append(
-        _finding(tf.agg(F.count(F.lit(1)).alias("n")), "thin_families", None, F.col("n"), "0", F.col("n") == 0)
-    )
-    parts.append(
-        _finding(tf, "thin_families", F.col("psku_code"), F.col("sku_count"), f">= {min_skus}", F.lit(False))
-    )
-    rn = required_nulls(products)
-    parts.append(_finding(rn, "required_nulls", None, F.col("null_rows"), "0", F.col("passed")))
-    im = invalid_measures(orders)
-    both = F.concat_ws(", ", F.format_string("quantity %d", "bad_quantity"), F.format_string("value %d", "bad_value"))
-    none_bad = (F.col("bad_quantity") == 0) & (F.col("bad_value") == 0)
-    parts.append(_finding(im, "invalid_measures", None, both, "quantity 0, value 0", none_bad))
-    findings = parts[0]
-    for p in parts[1:]:
-        findings = findings.unionByName(p)
+    minimum = F.when(F.col("minimum").isNotNull(), F.concat(F.lit(">= "), F.col("minimum").cast("string")))
+    counts = table_rows(products, "products", min_products).unionByName(table_rows(stores, "stores", None)).unionByName(table_rows(transactions, "transactions", None))
+    lost = lost_transactions(orders, transactions).withColumn("passed", F.col("orphan_count") == 0)
+    bp, tf = brand_pair_violations(products, rules), thin_families(products, min_skus)
+    fs, rn = family_stats(products, min_families), required_nulls(products)
+    number = F.count(F.lit(1)).alias("n")
+    parts = [
+        _finding(counts, "row_counts", F.col("table_name"), F.col("row_count"), minimum, F.col("passed")),
+        _finding(lost, "orphan_orders", F.col("relation"), F.col("orphan_count"), "0", F.col("passed")),
+        _finding(bp.agg(number), "brand_pair_violations", None, F.col("n"), "0", F.col("n") == 0),
+        _finding(bp, "brand_pair_violations", F.concat_ws(" / ", "brand", "category"), "forbidden", "allowed", F.lit(False)),
+        _finding(fs, "family_stats", None, F.col("families"), F.concat(F.lit(">= "), F.col("min_families").cast("string")), F.col("passed")),
+        _finding(tf.agg(number), "thin_families", None, F.col("n"), "0", F.col("n") == 0),
+        _finding(tf, "thin_families", F.col("psku_code"), F.col("sku_count"), f">= {min_skus}", F.lit(False)),
+        _finding(rn, "required_nulls", None, F.col("null_rows"), "0", F.col("passed")),
+    ]
+    findings = order_findings(orders, stores, start, end, min_orders)
+    for part in parts:
+        findings = findings.unionByName(part)
     return findings
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import quality, rules
 from kirana.operators.base import valid_orders
+from kirana.sources.brand_rules import read_rules_document
 from kirana.session import ensure_checkpoint_dir
 from kirana.sources.tables import Dataset
 
@@ -107,9 +108,7 @@ def audit_tables(
     the overall verdict is computed, so each source table is scanned once.
     """
     ensure_checkpoint_dir(stores.sparkSession)
-    findings = quality.audit_findings(
-        products, stores, orders, transactions, brand_rules, valid_orders(orders, stores), **kw
-    ).checkpoint()
+    findings = quality.audit_findings(products, stores, orders, transactions, brand_rules, **kw).checkpoint()
     return quality.with_overall(findings)
 
 
@@ -119,6 +118,19 @@ def validate_dataset(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return audit_tables(d.products, d.stores, d.store_orders, d.order_transactions, d.brand_rules, **kw)
 
 
+def audit_rules_document(spark: SparkSession, folder: str, document: str) -> DataFrame:
+    """The catalog against the brand rules of a JSON document, brand by brand."""
+    return quality.brand_audit(Dataset(spark, folder).products, read_rules_document(spark, document))
+
+
+def report_brands(brands: DataFrame) -> bool:
+    """Log how many brands break their rules, with an example; return whether none does."""
+    failed = brands.where("NOT passed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("brand", "forbidden_products")).alias("first")).first()
+    if failed["n"]:
+        log.error("%d brands break the rules, such as %s with %d products", failed["n"], *failed["first"])
+    return not failed["n"]
+
+
 def report(findings: DataFrame) -> bool:
     """Log each failed check with its number of findings and an example; return the overall verdict."""
     failed = findings.where("NOT passed AND check <> 'overall'").groupBy("check")
@@ -130,14 +142,17 @@ def report(findings: DataFrame) -> bool:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command-line audit: exit status 0 when every check passes, else 1."""
+    """Command-line audit: exit status 0 when every check passes, else 1.
+
+    With a rules document as second argument, the catalog is audited against it.
+    """
     args = sys.argv[1:] if argv is None else argv
     if not args:
-        print("usage: python -m kirana.plans.audit DATASET_FOLDER", file=sys.stderr)
+        print("usage: python -m kirana.plans.audit DATASET_FOLDER [RULES_DOCUMENT]", file=sys.stderr)
         return 2
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName("kirana-audit").getOrCreate()
-    ok = report(validate_dataset(spark, args[0]))
+    ok = report_brands(audit_rules_document(spark, *args[:2])) if len(args) > 1 else report(validate_dataset(spark, args[0]))
     log.info("audit %s", "passed" if ok else "failed")
     return 0 if ok else 1
 

@@ -1,23 +1,30 @@
 """Keep a transaction folder current from order files arriving as a stream.
 
-Arriving order files are read with the declared schema; valid lines (the
-store check is a stream-static semi join with the store table) are
-de-duplicated on ``order_id`` across all batches with streaming state, and
-each new order becomes ``copies`` transaction rows with the arithmetic id
-``(order_id - 1) x copies + copy``, which needs no ordering across batches.
-The file sink and the checkpoint make the output exactly-once: a restart
-resumes from the last committed batch, and rerunning on the same input
-adds nothing.
+Each batch adds ``copies`` transaction rows for every valid order that the
+folder doesn't hold yet, with the arithmetic id ``(order_id - 1) x copies +
+copy``, which needs no ordering across batches.  An order arriving again has
+the date it had before, so only the months that a batch touches are looked up,
+and the stream keeps no state of its own however many orders it has seen.
+
+A restart resumes after the last finished batch.  A batch that runs again finds
+the orders it had already added, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kirana.operators.base import order_rules
+from kirana.functions.measures import month_start
+from kirana.operators.base import valid_orders
 from kirana.operators.facts import arithmetic_transactions
 from kirana.schema import ORDERS, TRANSACTIONS
+from kirana.sources.tables import is_missing
+
+ADDED = T.StructType([*TRANSACTIONS.fields, T.StructField("batch", T.LongType()), T.StructField("month", T.DateType())])
 
 
 def order_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -28,10 +35,23 @@ def order_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return reader.parquet(source)
 
 
-def transaction_stream(orders: DataFrame, stores: DataFrame, copies: int = 2) -> DataFrame:
-    """Transactions of the valid, first-seen orders of an order stream."""
-    valid = orders.where(order_rules()).join(stores.select("store_id"), "store_id", "left_semi")
-    return arithmetic_transactions(valid.dropDuplicates(["order_id"]), copies)
+def add_transactions(orders: DataFrame, batch: int, stores: DataFrame, sink: str, copies: int = 2) -> None:
+    """Append the transactions of the valid orders that ``sink`` doesn't hold yet."""
+    spark = orders.sparkSession
+    valid = valid_orders(orders, stores).withColumn("month", month_start("order_date"))
+    # At most as many values as the order window has months.
+    months = [r.month for r in valid.select("month").distinct().collect()]
+    if not months:
+        return
+    try:
+        known = spark.read.schema(ADDED).parquet(sink).where(F.col("month").isin(months)).select("month", "order_id").distinct()
+        valid = valid.join(known, ["month", "order_id"], "left_anti")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+    rows = arithmetic_transactions(valid, copies).withColumns({"batch": F.lit(batch).cast("long"), "month": month_start("date")})
+    # All copies of an order go to one file, so a file that was committed holds whole orders.
+    rows.hint("rebalance", "month", "order_id").write.mode("append").partitionBy("month").parquet(sink)
 
 
 def start_transaction_stream(
@@ -44,13 +64,27 @@ def start_transaction_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream into a Parquet folder sink; ``available_now`` processes what exists, then stops."""
-    out = transaction_stream(order_stream(spark, source, max_files), stores, copies)
-    writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    """Start the stream into a Parquet folder; ``available_now`` processes what exists, then stops."""
+
+    def add(orders: DataFrame, batch: int) -> None:
+        add_transactions(orders, batch, stores, sink, copies)
+
+    writer = order_stream(spark, source, max_files).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+    return writer.start()
+
+
+def added_transactions(spark: SparkSession, sink: str) -> DataFrame:
+    """The transactions, each with the ``batch`` that added it."""
+    return spark.read.schema(ADDED).parquet(sink).drop("month")
 
 
 def read_transactions(spark: SparkSession, sink: str) -> DataFrame:
-    """The rows the stream has committed to its sink."""
-    return spark.read.schema(TRANSACTIONS).parquet(sink)
+    """The transactions that the stream has added to its folder."""
+    return added_transactions(spark, sink).drop("batch")
+
+
+def repeated_additions(added: DataFrame) -> DataFrame:
+    """Transactions of orders that more than one batch added; a sound stream has none."""
+    twice = added.groupBy("order_id").agg(F.min("batch").alias("first"), F.max("batch").alias("last")).where("first < last")
+    return added.join(twice, "order_id").where("batch > first").select(added.columns)

@@ -153,11 +153,11 @@ def test_audit_reports_every_failure_and_overall(spark):
     r = rules_df(spark, [("Acme", ["Snacks"], [], "x")])
     o = orders_df(spark, [order(1, 1, day=dt.date(2023, 6, 1)), order(2, 2, day=dt.date(2025, 12, 31), value="100.00")])
     t = transactions_df(spark, [transaction(1, 1), transaction(2, 1)])
-    findings = quality.validate(p, s, o, t, r, o, min_products=1, min_orders=1, min_families=1)
+    findings = quality.validate(p, s, o, t, r, min_products=1, min_orders=1, min_families=1)
     rows = {(x["check"], x["subject"]): x["passed"] for x in findings.collect()}
     assert rows[("overall", None)] is True
     bad = orders_df(spark, [order(1, 1, day=dt.date(2023, 6, 1), quantity=0)])
-    findings = quality.validate(p, s, bad, t, r, bad, min_products=1, min_orders=1, min_families=1)
+    findings = quality.validate(p, s, bad, t, r, min_products=1, min_orders=1, min_families=1)
     rows = {(x["check"], x["subject"]): x["passed"] for x in findings.collect()}
     assert rows[("invalid_measures", None)] is False
     assert rows[("order_date_coverage", None)] is False
