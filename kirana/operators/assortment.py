@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from kirana.functions.measures import month_start
 from kirana.operators.base import with_products, with_stores
 from kirana.schema import WINDOW_END, WINDOW_START
+from kirana.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +26,42 @@ WINDOW_MONTHS = (WINDOW_END.year - WINDOW_START.year) * 12 + WINDOW_END.month -
 AVERAGED, TRIED = (1, 2, 3, 6, 12), 3
 
 
+def _subsets(cells: DataFrame, measures: dict[str, Column], kept: tuple[str, ...] = ()) -> DataFrame:
+    """``measures`` of ``cells`` for each of the sixteen subsets of CUBE, always split by ``kept`` as well."""
+    subsets = [chosen for size in range(len(CUBE) + 1) for chosen in combinations(CUBE, size)]
+    split_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    grouped = cells.groupingSets([[*map(F.col, (*chosen, *kept))] for chosen in subsets], *CUBE, *kept)
+    return grouped.agg(split_by.alias("split_by"), *[m.alias(name) for name, m in measures.items()])
+
+
+def _distinct_ids(cells: DataFrame, key: str, name: str) -> DataFrame:
+    """Exact distinct counts for each subset, from bitmaps that are merged instead of lines."""
+    merged = _subsets(cells, {name: F.bitmap_count(F.bitmap_or_agg(f"{key}_bits"))}, (f"{key}_bucket",))
+    return merged.groupBy("split_by", *CUBE).agg(F.sum(name).alias(name))
+
+
 def sales_cube(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
     """Sales for every combination of month, region, format and category, subtotals included.
 
-    Lines are first summed per month, store and product, so the sixteen
-    subsets are made from those sums and not from single lines.
+    Lines are read once and reduced to one row per full combination, with
+    bitmaps of the stores and products in it.  A bitmap holds 32,768
+    neighbouring ids in 4 kB; ids of different bitmaps add up.  The subsets are
+    made from these few rows, which are checkpointed.
     """
-    lines = with_products(with_stores(o, s, "region", "store_type"), p, "category")
-    sums = lines.groupBy(month_start("order_date").alias("month"), *CUBE[1:], "store_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_value").alias("value"), F.sum("quantity").alias("pieces")
-    )
-    split_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
-    cube = sums.cube(*CUBE).agg(
-        split_by.alias("split_by"),
-        F.sum("n").alias("orders"),
-        F.sum("value").cast("decimal(22,2)").alias("revenue"),
-        F.sum("pieces").alias("units"),
-        F.count_distinct("store_id").alias("stores"),
-        F.count_distinct("product_id").alias("products"),
-    )
-    return cube.select("split_by", *CUBE, "orders", "revenue", "units", "stores", "products")
+    ensure_checkpoint_dir(o.sparkSession)
+    lines = with_products(with_stores(o, s, "region", "store_type"), p, "category").withColumn("month", month_start("order_date"))
+    keys = ("store_id", "product_id")
+    lines = lines.withColumns({f"{k}_bucket": F.bitmap_bucket_number(k) for k in keys})
+    cells = lines.groupBy(*CUBE, *[f"{k}_bucket" for k in keys]).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_value").alias("value"),
+        F.sum("quantity").alias("pieces"),
+        *[F.bitmap_construct_agg(F.bitmap_bit_position(k)).alias(f"{k}_bits") for k in keys],
+    ).checkpoint()
+    totals = _subsets(cells, {"orders": F.sum("n"), "revenue": F.sum("value").cast("decimal(22,2)"), "units": F.sum("pieces")})
+    both = totals.unionByName(_distinct_ids(cells, "store_id", "stores"), True).unionByName(_distinct_ids(cells, "product_id", "products"), True)
+    measures = ("orders", "revenue", "units", "stores", "products")
+    return both.groupBy("split_by", *CUBE).agg(*[F.max(m).alias(m) for m in measures])
 
 
 def assortment_gaps(o: DataFrame, s: DataFrame, p: DataFrame, since: dt.date = dt.date(2025, 7, 1), min_share: float = 0.5) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.draws import normal, poisson_cdf, poisson_terms, uniform, uniform_between, uniform_int, with_poisson_draw
 from kirana.operators.base import unique_products
-from kirana.operators.ids import assign_ids
+from kirana.operators.ids import assign_ids, number_by_key, number_rows
 from kirana.schema import MAX_MULTIPLIER, WINDOW_END, WINDOW_START
 
 # Opening dates are 2010-01-01 plus 0..4700 days.
@@ -209,7 +209,8 @@ def half_count_limit(orders: DataFrame) -> DataFrame:
 
 def assign_order_ids(orders: DataFrame, start: int = 1) -> DataFrame:
     """(new_order_id, order_id), consecutive in (order_date, store_id, order_id) order."""
-    numbered = assign_ids(orders.select("order_date", "store_id", "order_id"), ["order_date", "store_id", "order_id"], "new_order_id", start)
+    keys = orders.select("order_date", "store_id", "order_id")
+    numbered = number_rows(keys, F.col("order_date"), F.col("store_id"), "order_id", "new_order_id", start)
     return numbered.select("new_order_id", "order_id")
 
 
@@ -245,7 +246,7 @@ def _transaction_rows(orders: DataFrame, copies: int, first_id: Column) -> DataF
 
 def derive_transactions(valid: DataFrame, copies: int = 2) -> DataFrame:
     """``copies`` identical rows per valid order; ids run from 1 in (order_id, copy) order."""
-    k = assign_ids(valid, ["order_id"], id_col="_k", start=0)
+    k = number_by_key(valid, "order_id", "_k")
     return _transaction_rows(k, copies, F.lit(1))
 
 
@@ -274,5 +275,5 @@ def pending_transactions(valid: DataFrame, transactions: DataFrame, copies: int
     n_valid = valid.agg(F.count(F.lit(1)).alias("_v"))
     gate = seen.crossJoin(n_valid).where(F.col("_c") < F.lit(copies) * F.col("_v")).select("_m", "_c")
     todo = valid.crossJoin(F.broadcast(gate)).where(F.col("order_id") > F.col("_m"))
-    k = assign_ids(todo, ["order_id"], id_col="_k", start=0)
+    k = number_by_key(todo, "order_id", "_k")
     return _transaction_rows(k, copies, F.col("_c") + 1)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.session import ensure_checkpoint_dir
@@ -56,3 +56,29 @@ def assign_ids(
     return out.withColumn(id_col, (F.lit(start) + F.col("_before") + F.col("_pos")).cast("long")).drop(
         "_part", "_pos", "_before"
     )
+
+
+def number_rows(df: DataFrame, bucket: Column, part: Column, order_by: str, id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col`` = start + number of rows before the row in (``bucket``, ``part``, ``order_by``) order.
+
+    Nothing is sampled or stored: rows are counted per fixed ``part`` of a
+    ``bucket``, the counts before each part are added up inside its bucket and
+    over the few buckets, and a row's place inside its part completes its id.
+    A part should hold thousands of rows, and there should be at most some
+    thousands of buckets.
+    """
+    keyed = df.withColumns({"_bucket": bucket, "_part": part})
+    parts = keyed.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    buckets = parts.groupBy("_bucket").agg(F.sum("_rows").alias("_rows"))
+    before = lambda w: F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = buckets.select("_bucket", before(Window.orderBy("_bucket")).alias("_earlier"))
+    inside = parts.select("_bucket", "_part", before(Window.partitionBy("_bucket").orderBy("_part")).alias("_inside"))
+    offsets = inside.join(earlier, "_bucket").select("_bucket", "_part", (F.col("_earlier") + F.col("_inside")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_bucket", "_part").orderBy(order_by))
+    numbered = keyed.withColumn("_place", place).join(offsets, ["_bucket", "_part"])
+    return numbered.withColumn(id_col, (F.lit(start - 1) + F.col("_before") + F.col("_place")).cast("long")).select(*df.columns, id_col)
+
+
+def number_by_key(df: DataFrame, key: str, id_col: str, start: int = 0) -> DataFrame:
+    """``number_rows`` in the order of a unique whole-number ``key``, in parts of 2^14 keys."""
+    return number_rows(df, F.shiftright(key, 28), F.shiftright(key, 14), key, id_col, start)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kirana.functions.measures import (
@@ -31,6 +31,7 @@ from kirana.functions.measures import (
     weekday_number,
 )
 from kirana.operators.base import ordered, with_products, with_stores
+from kirana.session import ensure_checkpoint_dir
 
 
 def _orders_revenue_units(orders: str = "orders", revenue: str = "revenue", units: str = "units") -> list:
@@ -222,103 +223,82 @@ FORMAT_KEYS = ["store_type", "cycle_days", "avg_sales_multiplier"]
 QUARTILES = (("p25_order_value", 0.25), ("median_order_value", 0.5), ("p75_order_value", 0.75))
 
 
-def rank_quantiles(ranges: DataFrame, keys: Sequence[str], value: str, quantiles=QUARTILES) -> DataFrame:
-    """Exact continuous percentiles per group, computed without gathering a group.
+# Percentile sketches err by one row in SKETCH_ROWS at most; brackets are some times as wide.
+SKETCH_ROWS, BRACKET = 10_000, 5 / 10_000
+# Groups below this size are ranked whole.
+SMALL_GROUP = 100_000
 
-    ``ranges`` holds (group, value, ``_c`` = how many rows have that value)
-    range-partitioned and sorted by (group, value) and checkpointed, so its
-    Spark partitions are fixed.  Per partition and group a running count
-    gives each value its first rank; offsets from earlier partitions (one
-    small row per partition and group) make the ranks global.  The value at
-    position q x (n - 1) is then interpolated between the values covering
-    the ranks on either side, as ``percentile`` does, but no task ever holds
-    more than its own range of a group.
+
+def quantile_brackets(value: str, quantiles=QUARTILES) -> Column:
+    """Aggregate: for each quantile, a (low, high) pair of values that its exact one lies between."""
+    ends = [end for _, q in quantiles for end in (max(0.0, q - BRACKET), min(1.0, q + BRACKET))]
+    found = F.percentile_approx(value, ends, SKETCH_ROWS)
+    pairs = F.array(*[F.struct(found[2 * i].alias("low"), found[2 * i + 1].alias("high")) for i in range(len(quantiles))])
+    whole = F.array(F.struct(F.min(value).alias("low"), F.max(value).alias("high")))
+    return F.when(F.count(value) < SMALL_GROUP, whole).otherwise(pairs)
+
+
+def select_quantiles(lines: DataFrame, keys: Sequence[str], value: str, quantiles=QUARTILES, *sums: Column) -> DataFrame:
+    """Exact continuous percentiles per group, and other ``sums``, from one pass over bracketed ``lines``.
+
+    Each line carries its group's ``_brackets`` and size ``_n``.  Lines outside
+    all brackets are only counted, under the end of the bracket below them;
+    those inside are counted per value.  Running counts over these few values
+    give the values at ranks ``q x (n - 1)``, between which a percentile is
+    interpolated.
     """
-    parts = ranges.withColumn("_part", F.spark_partition_id())
-    totals = parts.groupBy("_part", *keys).agg(F.sum("_c").alias("_t"))
-    by_group = Window.partitionBy(*keys)
-    offsets = totals.select(
-        "_part",
-        *keys,
-        F.coalesce(
-            F.sum("_t").over(by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-        F.sum("_t").over(by_group).alias("_n"),
-    )
-    local = F.sum("_c").over(
-        Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranked = parts.select("_part", *keys, value, "_c", F.coalesce(local, F.lit(0)).alias("_local"))
-    ranked = ranked.join(F.broadcast(offsets), ["_part", *keys]).withColumn("_first", F.col("_off") + F.col("_local"))
-    aggs = []
-    covers = []
+    inside = F.exists("_brackets", lambda b: F.col(value).between(b["low"], b["high"]))
+    below = F.array_max(F.filter(F.transform("_brackets", lambda b: b["high"]), lambda high: high < F.col(value)))
+    cells = lines.groupBy(*keys, "_n", F.when(inside, F.col(value)).otherwise(below).alias("_value"), (~inside).alias("_between")).agg(
+        F.count(F.lit(1)).alias("_c"), *sums
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_value", "_between").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cells.withColumn("_last", F.sum("_c").over(in_order) - 1)
+    exact = F.when(F.col("_between"), F.raise_error(F.lit("a percentile lies outside its bracket")).cast("double")).otherwise(F.col("_value").cast("double"))
+    found, out = [], []
     for name, q in quantiles:
-        pos = F.lit(q) * (F.col("_n") - 1).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        cover_lo = (F.col("_first") <= lo) & (lo < F.col("_first") + F.col("_c"))
-        cover_hi = (F.col("_first") <= hi) & (hi < F.col("_first") + F.col("_c"))
-        covers += [cover_lo, cover_hi]
-        aggs += [
-            F.max(F.when(cover_lo, F.col(value).cast("double"))).alias(f"_{name}_lo"),
-            F.max(F.when(cover_hi, F.col(value).cast("double"))).alias(f"_{name}_hi"),
-            F.max(pos - lo).alias(f"_{name}_frac"),
-        ]
-    hit = covers[0]
-    for c in covers[1:]:
-        hit = hit | c
-    g = ranked.where(hit).groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
-    for name, _ in quantiles:
-        lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    return g.select(*out)
+        at = F.lit(q) * (F.col("_n") - 1).cast("double")
+        for end, rank in (("low", F.floor(at)), ("high", F.ceil(at))):
+            covers = (F.col("_last") - F.col("_c") < rank) & (rank <= F.col("_last"))
+            found.append(F.max(F.when(covers, exact)).alias(f"_{name}_{end}"))
+        found.append(F.max(at - F.floor(at)).alias(f"_{name}_part"))
+        low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
+        out.append((low + F.col(f"_{name}_part") * (high - low)).alias(name))
+    names = [c for c in cells.columns if c not in (*keys, "_n", "_value", "_between", "_c")]
+    return ranked.groupBy(*keys).agg(*found, *[F.sum(c).alias(c) for c in names]).select(*keys, *out, *names)
 
 
 def format_comparison(o: DataFrame, s: DataFrame, types: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
     """Stores, orders, revenue, spread and exact quartiles for chosen formats.
 
-    Lines are counted per (format, multiplier, store, order value) and those
-    counts are range-partitioned by (group, value) and checkpointed once.
-    The group measures (the sample standard deviation from distances to the
-    mean) and the exact quartiles (see :func:`rank_quantiles`) both read
-    that table, so no group is ever gathered into one task.
+    A first pass sums each group and brackets its quartiles with a sketch.  A
+    second one selects the exact quartiles and adds up squared distances to the
+    mean, which sums of squares of nearly equal values would lose.  No group
+    is gathered in one task, and only one row a group is stored in between.
     """
-    from kirana.session import ensure_checkpoint_dir
-
+    ensure_checkpoint_dir(o.sparkSession)
     lines = with_stores(o, s, *FORMAT_KEYS).where(F.col("store_type").isin(list(types)))
-    per_value = lines.groupBy(*FORMAT_KEYS, "total_value", "store_id").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("quantity").alias("_q")
-    )
-    spark = o.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*FORMAT_KEYS, "total_value", "store_id"]
-    ranges = per_value.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    v = F.col("total_value").cast("double")
-    c = F.col("_c").cast("double")
-    g = ranges.groupBy(*FORMAT_KEYS).agg(
-        F.count_distinct("store_id").alias("store_count"),
-        F.sum("_c").alias("total_orders"),
-        F.sum(F.col("total_value") * F.col("_c")).cast("decimal(22,2)").alias("total_revenue"),
-        F.sum("_q").cast("bigint").alias("total_units"),
+    g = lines.groupBy(*[F.col(k).alias(f"_{k}") for k in FORMAT_KEYS]).agg(
+        # A set of a format's stores, not of its orders.
+        F.size(F.collect_set("store_id")).cast("bigint").alias("store_count"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_value").cast("decimal(22,2)").alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_units"),
         F.min("total_value").alias("min_order"),
         F.max("total_value").alias("max_order"),
-    )
-    # Squares of distances to the mean: sums of squares of large, nearly equal values would cancel out.
-    means = g.select(*[F.col(k).alias(f"_{k}") for k in FORMAT_KEYS], "total_orders", (F.col("total_revenue").cast("double") / F.col("total_orders")).alias("_mean"))
-    same_group = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in FORMAT_KEYS])
-    spread = ranges.join(means, same_group).groupBy(*[f"_{k}" for k in FORMAT_KEYS]).agg(F.sum(c * (v - F.col("_mean")) * (v - F.col("_mean"))).alias("_squares"))
-    g = g.join(spread, same_group)
-    quart = rank_quantiles(ranges, FORMAT_KEYS, "total_value")
-    n = F.col("total_orders").cast("double")
-    stddev = F.when(F.col("total_orders") > 1, F.sqrt(F.col("_squares") / (n - F.lit(1.0))))
-    joined = g.join(quart, [g[k].eqNullSafe(quart[k]) for k in FORMAT_KEYS])
-    return joined.select(
-        *[g[k] for k in FORMAT_KEYS],
+        quantile_brackets("total_value").alias("_brackets"),
+    ).checkpoint()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in FORMAT_KEYS])
+    # One row per format and decimal(4,2) multiplier, so a few hundred at most.
+    told = lines.join(F.broadcast(g), same).select(*FORMAT_KEYS, "total_value", "_n", "_brackets", mean("total_revenue", "_n").alias("_mean"))
+    away = F.col("total_value").cast("double") - F.col("_mean")
+    quartiles = select_quantiles(told, FORMAT_KEYS, "total_value", QUARTILES, F.sum(away * away).alias("_squares"))
+    return g.join(quartiles, same).select(
+        *FORMAT_KEYS,
         "store_count",
-        "total_orders",
-        mean("total_revenue", "total_orders").alias("avg_order_value"),
-        stddev.alias("stddev_order_value"),
+        F.col("_n").alias("total_orders"),
+        mean("total_revenue", "_n").alias("avg_order_value"),
+        F.when(F.col("_n") > 1, F.sqrt(F.col("_squares") / (F.col("_n") - 1))).alias("stddev_order_value"),
         "total_revenue",
         "total_units",
         "min_order",

@@ -179,26 +179,24 @@ def test_transaction_audit_counts(spark):
     assert r["ratio"] == 2.0
 
 
-def test_rank_quantiles_match_brute_force_across_partitions(spark):
+@pytest.mark.parametrize("small_group", [0, 100_000])
+def test_selected_quartiles_equal_sorted_ones(spark, monkeypatch, small_group):
+    """Brackets of the sketch and whole small groups both give the exact percentiles."""
     import random
 
     import numpy as np
-    from pyspark.sql import types as T
-
-    from kirana.session import ensure_checkpoint_dir
+    from pyspark.sql import functions as F
 
+    monkeypatch.setattr(sales, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(sales, "BRACKET", 0.01)
     rng = random.Random(11)
-    rows = []
-    for g in ("a", "b", "c"):
-        size = {"a": 1, "b": 2, "c": 997}[g]
-        for _ in range(size):
-            rows.append((g, D(str(round(rng.choice([rng.uniform(1, 50), 7.5]), 2)))))
-    schema = T.StructType([T.StructField("g", T.StringType()), T.StructField("v", T.DecimalType(12, 2))])
-    df = spark.createDataFrame(rows, schema).groupBy("g", "v").count().withColumnRenamed("count", "_c")
-    ensure_checkpoint_dir(spark)
-    ranges = df.repartitionByRange(7, "g", "v").sortWithinPartitions("g", "v").checkpoint(eager=True)
-    got = {r["g"]: r for r in sales.rank_quantiles(ranges, ["g"], "v").collect()}
-    for g in ("a", "b", "c"):
-        vals = np.array([float(v) for k, v in rows if k == g])
+    rows = [(g, D(str(round(rng.choice([rng.uniform(1, 5000), 7.5]), 2)))) for g, size in (("b", 400), ("c", 9970)) for _ in range(size)]
+    rows += [("a", D("3.25"))] * (small_group > 0)
+    lines = spark.createDataFrame(rows, "g string, v decimal(12,2)").repartition(7)
+    told = lines.join(lines.groupBy("g").agg(F.count("*").alias("_n"), sales.quantile_brackets("v").alias("_brackets")), "g")
+    got = {r["g"]: r for r in sales.select_quantiles(told, ["g"], "v", sales.QUARTILES, F.sum("v").alias("whole")).collect()}
+    for g in {k for k, _ in rows}:
+        values = [v for k, v in rows if k == g]
+        assert got[g]["whole"] == sum(values)
         for name, q in sales.QUARTILES:
-            assert got[g][name] == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12)
+            assert got[g][name] == pytest.approx(float(np.percentile(np.array(values, float), q * 100)), rel=1e-12)
