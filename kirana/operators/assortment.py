@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.functions.measures import month_start
+from kirana.functions.measures import month_start, percent
 from kirana.operators.base import with_products, with_stores
 from kirana.schema import WINDOW_END, WINDOW_START
 from kirana.session import ensure_checkpoint_dir
@@ -64,6 +64,32 @@ def sales_cube(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
     return both.groupBy("split_by", *CUBE).agg(*[F.max(m).alias(m) for m in measures])
 
 
+HIERARCHY = ("category", "brand", "psku_code", "product_id")
+
+
+def product_hierarchy_sales(o: DataFrame, p: DataFrame) -> DataFrame:
+    """Sales of every category, brand, family and SKU, sold or not, each with its share of the level above.
+
+    Orders are summed per product and store before the levels are made.  A
+    NULL brand is a brand of its own.
+    """
+    pairs = o.groupBy("product_id", "store_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_value").alias("value"), F.sum("quantity").alias("pieces"))
+    sold = pairs.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in ("n", "value", "pieces")])
+    levels = [[F.col(c) for c in HIERARCHY[: i + 1]] for i in range(len(HIERARCHY))]
+    level = (len(HIERARCHY) - sum(F.grouping(c).cast("int") for c in HIERARCHY[1:])).alias("level")
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).alias(name)
+    nodes = p.select(*HIERARCHY).join(sold, "product_id", "left").groupingSets(levels, *HIERARCHY).agg(
+        level, F.count(F.lit(1)).alias("skus"), total("n", "orders"), total("value", "revenue"), total("pieces", "units")
+    )
+    reach = p.select(*HIERARCHY).join(pairs.select("product_id", "store_id"), "product_id").groupingSets(levels, *HIERARCHY).agg(level, F.count_distinct("store_id").alias("stores"))
+    measures = {"skus": "bigint", "orders": "bigint", "revenue": "decimal(22,2)", "units": "bigint", "stores": "bigint"}
+    both = nodes.unionByName(reach, allowMissingColumns=True).groupBy("level", *HIERARCHY)
+    told = both.agg(*[F.coalesce(F.max(m), F.lit(0)).cast(kind).alias(m) for m, kind in measures.items()])
+    # A node's children are those of its level whose higher levels are the same.
+    above = [F.when(F.col("level") > i + 1, F.col(c)) for i, c in enumerate(HIERARCHY[:-1])]
+    return told.withColumn("parent_share", percent("revenue", F.sum("revenue").over(Window.partitionBy("level", *above))))
+
+
 def assortment_gaps(o: DataFrame, s: DataFrame, p: DataFrame, since: dt.date = dt.date(2025, 7, 1), min_share: float = 0.5) -> DataFrame:
     """Products that a store lacks although ``min_share`` of its format's active stores order them.
 
@@ -133,7 +159,8 @@ def demand_forecast(o: DataFrame, p: DataFrame, month: dt.date = dt.date(2025, 1
 
     The forecast is an average of past months.  How many is chosen by the total
     error on the last months before ``month``, which itself stays unseen;
-    ``next_units`` is the same average one month on.
+    ``next_units`` is the same average one month on.  Stores and categories
+    without orders before ``month`` are not ``known_before``.
     """
     age = F.months_between(F.lit(month), month_start("order_date")).cast("int")
     lines = with_products(o, p, "category").withColumn("age", age).where("age >= 0")
@@ -141,13 +168,14 @@ def demand_forecast(o: DataFrame, p: DataFrame, month: dt.date = dt.date(2025, 1
     # At most one entry a month.
     by_age = monthly.groupBy("store_id", "category").agg(F.map_from_entries(F.collect_list(F.struct("age", "units"))).alias("m"), F.max("age").alias("oldest"))
     series = F.transform(F.sequence(F.lit(0), F.lit(TRIED + max(AVERAGED))), lambda a: F.coalesce(F.element_at("m", a), F.lit(0).cast("long")))
-    keyed = by_age.where("oldest >= 1").select("store_id", "category", series.alias("series"))
+    keyed = by_age.select("store_id", "category", (F.col("oldest") >= 1).alias("known_before"), series.alias("series"))
     errors = [F.sum(sum(F.abs(F.get("series", F.lit(a)) - _average(a + 1, k)) for a in range(1, TRIED + 1))).alias(str(k)) for k in AVERAGED]
     tried = keyed.agg(*errors).first()
     best = min(AVERAGED, key=lambda k: tried[str(k)] or 0)
     return keyed.select(
         "store_id",
         "category",
+        "known_before",
         _average(1, best).alias("forecast_units"),
         F.get("series", F.lit(0)).alias("actual_units"),
         F.get("series", F.lit(1)).alias("last_units"),

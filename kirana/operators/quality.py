@@ -380,6 +380,32 @@ def validate(*args, **kwargs) -> DataFrame:
     return with_overall(audit_findings(*args, **kwargs))
 
 
+def order_model(o: DataFrame, stores: DataFrame, products: DataFrame, rate: float = 8.0, spread: str = "0.15") -> DataFrame:
+    """Per store, whether order quantities and values follow the rules that orders are generated by.
+
+    A quantity is ``max(1, Poisson(rate x multiplier))``, and a value lies within
+    ``spread`` of quantity x unit price x multiplier, both compared as exact
+    decimals.  The mean quantity may be five standard errors off.
+    """
+    m = stores.where("avg_sales_multiplier > 0").select("store_id", F.col("avg_sales_multiplier").alias("_m"))
+    prices = products.where("unit_price > 0").select("product_id", "unit_price")
+    lines = o.join(m, "store_id").join(prices, "product_id", "left")
+    list_value = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * F.col("_m")
+    part, cent = F.lit(Decimal(spread)), F.lit(Decimal("0.005"))
+    lines = lines.withColumn("_list", list_value).withColumn("_away", F.abs(F.col("total_value") - F.col("_list")) > part * F.col("_list") + cent)
+    sums = lines.groupBy("store_id", "_m").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("quantity").alias("mean_quantity"),
+        F.count_if(F.col("_list").isNull()).alias("unpriced"),
+        mean(F.sum(F.when(F.col("_list").isNotNull(), F.col("total_value"))), F.sum("_list")).alias("price_factor"),
+        F.count_if("_away").alias("out_of_range"),
+    )
+    mu = F.col("_m").cast("double") * rate
+    near = F.abs(F.col("mean_quantity") - F.col("expected_quantity")) <= 5 * F.sqrt(mu / F.col("orders"))
+    told = sums.withColumn("expected_quantity", mu + F.exp(-mu)).withColumn("passed", (F.col("out_of_range") == 0) & near)
+    return told.select("store_id", "orders", "mean_quantity", "expected_quantity", "unpriced", "price_factor", "out_of_range", "passed")
+
+
 def duplicate_order_rows(orders: DataFrame) -> DataFrame:
     """Per order date: order_ids stored more than once, their extra rows, and all rows.
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kirana.operators import quality, rules
-from kirana.operators.base import valid_orders
-from kirana.sources.brand_rules import read_rules_document
+from kirana.operators.base import unique_products, valid_orders
 from kirana.session import ensure_checkpoint_dir
+from kirana.sources.brand_rules import read_rules_document
 from kirana.sources.tables import Dataset
 
 log = logging.getLogger("kirana.audit")
@@ -123,11 +123,17 @@ def audit_rules_document(spark: SparkSession, folder: str, document: str) -> Dat
     return quality.brand_audit(Dataset(spark, folder).products, read_rules_document(spark, document))
 
 
-def report_brands(brands: DataFrame) -> bool:
-    """Log how many brands break their rules, with an example; return whether none does."""
-    failed = brands.where("NOT passed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("brand", "forbidden_products")).alias("first")).first()
+def audit_order_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each store's orders follow the rules that orders are generated by."""
+    d = Dataset(spark, folder)
+    return quality.order_model(valid_orders(d.store_orders, d.stores), d.stores, unique_products(d.products))
+
+
+def all_passed(judged: DataFrame) -> bool:
+    """Log how many rows did not pass, with the first of them; return whether all did."""
+    failed = judged.where("NOT passed").agg(F.count(F.lit(1)).alias("n"), F.min(judged.columns[0]).alias("first")).first()
     if failed["n"]:
-        log.error("%d brands break the rules, such as %s with %d products", failed["n"], *failed["first"])
+        log.error("%d of the %s values break the rules, such as %s", failed["n"], judged.columns[0], failed["first"])
     return not failed["n"]
 
 
@@ -144,15 +150,21 @@ def report(findings: DataFrame) -> bool:
 def main(argv: list[str] | None = None) -> int:
     """Command-line audit: exit status 0 when every check passes, else 1.
 
-    With a rules document as second argument, the catalog is audited against it.
+    A second argument asks for another audit: ``order-model``, or the path of a
+    rules document to judge the catalog by.
     """
     args = sys.argv[1:] if argv is None else argv
     if not args:
-        print("usage: python -m kirana.plans.audit DATASET_FOLDER [RULES_DOCUMENT]", file=sys.stderr)
+        print("usage: python -m kirana.plans.audit DATASET_FOLDER [order-model | RULES_DOCUMENT]", file=sys.stderr)
         return 2
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName("kirana-audit").getOrCreate()
-    ok = report_brands(audit_rules_document(spark, *args[:2])) if len(args) > 1 else report(validate_dataset(spark, args[0]))
+    if len(args) == 1:
+        ok = report(validate_dataset(spark, args[0]))
+    elif args[1] == "order-model":
+        ok = all_passed(audit_order_model(spark, args[0]))
+    else:
+        ok = all_passed(audit_rules_document(spark, *args[:2]))
     log.info("audit %s", "passed" if ok else "failed")
     return 0 if ok else 1
 

@@ -251,7 +251,7 @@ def build_orders_table(
 ) -> DataFrame:
     """Generate the orders, write them laid out by month, and return the table."""
     spark = stores.sparkSession
-    layout.write_orders_by_month(generated_orders(stores, products, start, end, per_cycle, limit, seed), target)
+    layout.write_orders_by_month(generated_orders(stores, products, start, end, per_cycle, limit, seed), target, whole=True)
     orders = layout.read_orders_by_month(spark, target).drop("order_month")
     if report:
         order_report(orders, stores)

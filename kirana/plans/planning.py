@@ -57,10 +57,11 @@ def forecast_store_demand(spark: SparkSession, folder: str, month: dt.date = dt.
     o, _, p = sales_inputs(spark, folder)
     out = target or run_folder(spark, "forecast")
     table = _written(assortment.demand_forecast(o, p, month), f"{out}/trial")
-    error = table.agg(F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("own"), F.sum(F.abs(F.col("last_units") - F.col("actual_units"))).alias("repeat")).first()
+    trial = table.where("known_before")
+    error = trial.agg(F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("own"), F.sum(F.abs(F.col("last_units") - F.col("actual_units"))).alias("repeat")).first()
     log.info("total error %s units; repeating the last month gives %s", error["own"], error["repeat"])
     table.select("store_id", "category", F.col("next_units").alias("forecast_units")).write.mode("overwrite").parquet(f"{out}/next_month")
-    return table.select("store_id", "category", "forecast_units", "actual_units")
+    return trial.select("store_id", "category", "forecast_units", "actual_units")
 
 
 def festival_format_comparison(spark: SparkSession, folder: str) -> DataFrame:

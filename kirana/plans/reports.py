@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kirana.operators import sales
+from kirana.operators import assortment, reconciliation, sales
 from kirana.operators.base import unique_products, valid_orders
 from kirana.sources.tables import Dataset
 
@@ -163,3 +163,18 @@ def period_change(spark: SparkSession, folder: str, grain: str = "day") -> DataF
 def transaction_audit(spark: SparkSession, folder: str, copies: int = 2) -> DataFrame:
     o, _, _ = sales_inputs(spark, folder)
     return sales.transaction_audit(o, Dataset(spark, folder).order_transactions, copies)
+
+
+def product_hierarchy_sales(spark: SparkSession, folder: str) -> DataFrame:
+    o, _, p = sales_inputs(spark, folder)
+    return assortment.product_hierarchy_sales(o, p)
+
+
+def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    d = Dataset(spark, folder)
+    return reconciliation.reconcile_revenue(d.store_orders, d.stores, unique_products(d.products))
+
+
+def monthly_sales_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    o, _, _ = sales_inputs(spark, folder)
+    return reconciliation.monthly_sales_as_reported(o)

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from kirana.operators import assortment, repair
-from kirana.plans import building
+from kirana.plans import building, planning
 from kirana.schema import BRAND_RULES
 from tests.fixtures import order, orders_df, product, products_df, store, stores_df, transaction, transactions_df
 
@@ -82,3 +82,13 @@ def test_forbidden_brands_stop_a_catalog_build(spark, data_dir, scratch):
     d = Dataset(spark, f"{data_dir}/sf0.001")
     with pytest.raises(building.BrandRuleViolation, match=r"^\d+ products"):
         building.build_catalog_table(d.family_templates, d.filler_specs, d.brand_rules.limit(0), f"{scratch}/catalog")
+
+
+def test_next_month_covers_stores_first_seen_in_the_held_out_one(spark, scratch):
+    orders = [order(1, 1, day=dt.date(2025, 11, 3)), order(2, 2, day=dt.date(2025, 12, 4), quantity=6)]
+    orders_df(spark, orders).write.parquet(f"{scratch}/store_orders.parquet")
+    stores_df(spark, [store(1), store(2)]).write.parquet(f"{scratch}/stores.parquet")
+    products_df(spark, [product(1)]).write.parquet(f"{scratch}/products.parquet")
+    trial = planning.forecast_store_demand(spark, scratch, target=f"{scratch}/out")
+    assert [r.store_id for r in trial.collect()] == [1]
+    assert {r.store_id for r in spark.read.parquet(f"{scratch}/out/next_month").collect()} == {1, 2}

@@ -51,3 +51,14 @@ def test_transaction_audit_scans_each_fact_once(spark, sf001):
     text = plan_text(reports.transaction_audit(spark, sf001))
     assert text.count("order_transactions.parquet") == 1 and text.count("store_orders.parquet") == 1
     assert "Join" not in text.replace("BroadcastHashJoin", "")
+
+
+def test_the_audit_reads_the_orders_three_times_at_most(spark, sf0001):
+    from kirana.operators import quality
+    from kirana.sources.tables import Dataset
+
+    d = Dataset(spark, sf0001)
+    findings = quality.audit_findings(d.products, d.stores, d.store_orders, d.order_transactions, d.brand_rules)
+    plan = findings._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "store_orders.parquet" in line]
+    assert 1 <= len(scans) <= 3

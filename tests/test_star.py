@@ -127,7 +127,7 @@ def test_audit_against_the_rules_document(spark, scratch):
     assert {tuple(r) for r in found.collect()} == {
         ("Acme", True, 3, 1, 1, False), ("Idle", True, 0, 0, 0, True), (None, False, 1, 1, 1, False), ("acme", False, 1, 1, 0, False)
     }
-    assert not audit.report_brands(found) and audit.report_brands(found.where("passed"))
+    assert not audit.all_passed(found) and audit.all_passed(found.where("passed"))
     for broken in ("{", json.dumps({"brand_details": {}}), "[]"):
         with open(f"{scratch}/broken{len(broken)}.json", "w") as f:
             f.write(broken)
