@@ -3,7 +3,13 @@
 A parse tree of fixed depth sorts lines by their number of words and then by
 their first words; what lies deeper is a variable field, and so is any word
 with a digit or a mark of an address, path or assignment.  Lines that end in
-one leaf are instances of one template ("Page 3 of 20", "Page 4 of 7").
+one leaf are instances of one template ("Page 3 of 20", "Page 4 of 7").  A line
+of variable fields alone, as in a table of numbers, is only like its equals.
+
+A line of one or two words says too little by itself: "Yes." stands in many
+stories.  It is compared together with the line before it, so the rest of a
+notice goes with its beginning, and by itself only as the last line of a text
+of several lines, where notices and links stand.
 
 A template recurs when it stands in many different texts.  Texts that are
 copies of each other, edited ones included, count as one: the paragraphs of a
@@ -16,36 +22,50 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kirana.llm.near_copies import near_copies
-from kirana.llm.words import SPACES, run_hashes, split_table, text_chunks, word_spans
+from kirana.llm.words import SPACES, mix, run_hashes, split_table, text_chunks, word_spans
 from kirana.session import ensure_checkpoint_dir
 
 DEPTH = 6
 FEWEST_WORDS = 3
+LAST_LINE = np.uint64(0x5BD1E995)
 BROADCAST_TEMPLATES = 1_000
 VARIABLE_MARKS = b"0123456789@/=_\\"
 WORDS = split_table(SPACES)
 
 
 def parsed_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, line number, template) of each line of FEWEST_WORDS words or more."""
+    """(row, line number, template) of each line with words; short lines can have two templates or none."""
     folded = WORDS[data]
     row, start, end = word_spans(folded > 0, offsets)
     marks = np.concatenate([[0], np.cumsum(np.isin(data, np.frombuffer(VARIABLE_MARKS, np.uint8)))])
-    word = np.where(marks[end] > marks[start], np.uint64(0), run_hashes(folded, start, end))
+    spelt = run_hashes(folded, start, end)
+    constant = marks[end] == marks[start]
+    word = np.where(constant, spelt, np.uint64(0))
     breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
     line = breaks[start] + row
     first = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if len(line) else np.zeros(0, np.int64)
     count = np.diff(np.append(first, len(line)))
-    head = run_hashes(word, first, first + np.minimum(count, DEPTH))
-    template = head * np.uint64(31) + count.astype(np.uint64)
+    deep = first + np.minimum(count, DEPTH)
+    constants = np.concatenate([[0], np.cumsum(constant)])
+    whole = run_hashes(spelt, first, first + count)
+    template = np.where(constants[deep] > constants[first], run_hashes(word, first, deep) * np.uint64(31) + count.astype(np.uint64), whole)
     row, number = row[first], line[first] - breaks[offsets[row[first]]] - row[first]
-    kept = count >= FEWEST_WORDS
-    return row[kept], number[kept], template[kept]
+    long = count >= FEWEST_WORDS
+    follows = np.zeros(len(row), bool)
+    follows[1:] = row[1:] == row[:-1]
+    last = follows & np.append(row[1:] != row[:-1], True)[: len(row)]
+    noticed = np.flatnonzero(~long & follows & np.append(False, long[:-1])[: len(row)])
+    ending = np.flatnonzero(~long & last)
+    at = np.concatenate([np.flatnonzero(long), noticed, ending])
+    found = np.concatenate([template[long], mix(template[noticed - 1] ^ mix(whole[noticed])), mix(whole[ending] ^ LAST_LINE)])
+    return row[at], number[at], found
 
 
 def _line_rows(keyed: DataFrame) -> DataFrame:
@@ -81,12 +101,24 @@ def _boilerplate_lines(lines: DataFrame, recurring: DataFrame) -> DataFrame:
     return spread.join(recurring.select(F.col("template").alias("key"), F.lit(True).alias("seen")), "key", "left").where("frequent or seen")
 
 
+@F.pandas_udf(StringType())
+def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers."""
+
+    def rest(text: str | None, numbers: np.ndarray | None) -> str | None:
+        if text is None or numbers is None:
+            return text
+        gone = set(numbers.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+    return pd.Series([rest(*pair) for pair in zip(text, dropped)], dtype=object)
+
+
 def without_boilerplate(documents: DataFrame, min_documents: int = 5) -> DataFrame:
     """``documents`` with recurring lines cut out of ``text``; rows and other columns stay.
 
-    A text of recurring lines only becomes empty.  Null and empty texts, blank
-    lines and lines of one or two words stay as they are.  Repeated rows lose
-    the same lines.
+    A text of recurring lines only becomes empty.  Null and empty texts and blank
+    lines stay as they are.  Repeated rows lose the same lines.
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
     keyed = documents.select(key.alias("row_key"), F.xxhash64("text").alias("text_key"), "text")
@@ -96,8 +128,7 @@ def without_boilerplate(documents: DataFrame, min_documents: int = 5) -> DataFra
     recurring = recurring_templates(lines, near_copies(keyed), min_documents).checkpoint()
     found = _boilerplate_lines(lines, recurring).groupBy("row_key").agg(F.collect_set("line").alias("dropped_lines"))
     base, other = documents.alias("d"), found.alias("f")
-    rest = F.array_join(F.filter(F.split("d.text", "\n", -1), lambda _, i: ~F.array_contains("f.dropped_lines", i)), "\n")
-    text = F.when(F.col("f.dropped_lines").isNull(), F.col("d.text")).otherwise(rest).alias("text")
+    text = _without_lines("d.text", "f.dropped_lines").alias("text")
     keyed = F.xxhash64(F.col("d.doc_id"), F.col("d.text")) == F.col("f.row_key")
     return base.join(other, keyed, "left").select(*[text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns])
 

@@ -6,7 +6,8 @@ LSTM reads each block's path, words and length in the company of all blocks
 before and after it, and says which belong to the article.
 
 The network learns from pages whose own markup tells: blocks inside an
-``article`` or ``main`` element are the text, the others are not.  In half of
+``article`` or ``main`` element are the text, but for adverts, comments, forms
+and the like inside it, and the others are not.  In half of
 the examples the telling elements are renamed to other usual ones, and page
 furniture is put inside the article, so that plain markup works, too.
 """
@@ -38,9 +39,11 @@ FURNITURE_NAMES = (
     ("nav",), ("header",), ("footer",), ("aside",), ("form",), ("div", "menu"), ("div", "sidebar"), ("div", "footer"), ("div", "header"), ("div", "ad"), ("div", "ads", "banner"),
     ("div", "promo"), ("div", "cookie", "notice"), ("section", "comments"), ("div", "comment"), ("div", "related"), ("div", "newsletter"), ("div", "share", "social"), ("ul", "breadcrumb"),
 )
+# What marks furniture wherever it stands; an article may have a header of its own.
+FURNITURE = frozenset(name for names in FURNITURE_NAMES for name in names) - {"div", "section", "ul", "header"}
 PATH_WIDTH, WORD_WIDTH, HIDDEN = 96, 24, 16
 WIDTH = PATH_WIDTH + WORD_WIDTH + 2
-LONGEST_EXAMPLE = 80
+EXAMPLE_BLOCKS = 80
 
 
 def leaf_blocks(html: str) -> list[tuple[tuple[tuple[str, ...], ...], str]]:
@@ -123,8 +126,8 @@ def _reversed(x: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.take_along_axis(x, np.where(at < size[:, None], size[:, None] - 1 - at, at)[:, :, None], 1)
 
 
-def _run(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list]:
-    """LSTM states of a (page, block, value) array, and what the way back needs."""
+def _run(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """LSTM states of a (page, block, value) array and, when ``learning``, what the way back needs."""
     pages, steps, _ = x.shape
     inputs = x @ w + b
     h = c = np.zeros((pages, HIDDEN), np.float32)
@@ -135,7 +138,8 @@ def _run(x: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray) -> tuple[np
         i, f, o = gates[:, :HIDDEN], gates[:, HIDDEN : 2 * HIDDEN], gates[:, 2 * HIDDEN :]
         before, c = c, f * c + i * new
         bent = np.tanh(c)
-        trace.append((h, before, i, f, o, new, bent))
+        if learning:
+            trace.append((h, before, i, f, o, new, bent))
         h = o * bent
         states[:, t] = h
     return states, trace
@@ -189,10 +193,10 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, size
 
 
-def _forward(weights: tuple[np.ndarray, ...], x: np.ndarray, size: np.ndarray) -> tuple:
+def _forward(weights: tuple[np.ndarray, ...], x: np.ndarray, size: np.ndarray, learning: bool = False) -> tuple:
     turned = _reversed(x, size)
-    ahead, one = _run(x, *weights[:3])
-    back, two = _run(turned, *weights[3:6])
+    ahead, one = _run(x, *weights[:3], learning)
+    back, two = _run(turned, *weights[3:6], learning)
     both = np.concatenate([ahead, _reversed(back, size)], 2)
     return both @ weights[6] + weights[7], both, turned, one, two
 
@@ -208,7 +212,7 @@ def _train(pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 160,
         y = np.zeros(x.shape[:2], np.float32)
         for k, i in enumerate(chosen):
             y[k, : size[k]] = labels[i]
-        logit, both, turned, one, two = _forward(tuple(theta), x, size)
+        logit, both, turned, one, two = _forward(tuple(theta), x, size, learning=True)
         real = np.arange(x.shape[1]) < size[:, None]
         error = (_sigmoid(logit) - y) * real / real.sum()
         spread = (error[:, :, None] * theta[6]).astype(np.float32)
@@ -223,22 +227,31 @@ def _train(pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 160,
 
 
 def _renamed(blocks: list, inside: np.ndarray, rng: np.random.Generator) -> tuple[list, np.ndarray]:
-    """The page with other usual names for its parts, and some furniture inside the article."""
+    """The page with other usual names for its parts, and half of its furniture moved between the article's blocks."""
     text = TEXT_NAMES[rng.integers(len(TEXT_NAMES))]
-    out, labels, names = [], [], None
-    previous = None
+    out, moved, names, within, previous = [], [], None, False, None
     for (path, words), is_text in zip(blocks, inside):
         if is_text:
-            out.append((tuple(text if n[0] in ARTICLE else n for n in path), words))
-        else:
-            if path[:-1] != previous:
-                names = FURNITURE_NAMES[rng.integers(len(FURNITURE_NAMES))]
-            previous = path[:-1]
-            within = (text,) if rng.random() < 0.5 else ()
-            last = (path[-1:], (("p",),), (("li",),), ())[rng.integers(4)]
-            out.append(((("html",), ("body",), *within, names, *last), words))
-        labels.append(is_text)
-    return out, np.array(labels, bool)
+            out.append(((tuple(text if n[0] in ARTICLE else n for n in path), words), True))
+            continue
+        if path[:-1] != previous:
+            names, within = FURNITURE_NAMES[rng.integers(len(FURNITURE_NAMES))], rng.random() < 0.5
+            if within:
+                moved.append([])
+        previous = path[:-1]
+        last = (path[-1:], (("p",),), (("li",),), ())[rng.integers(4)]
+        block = (("html",), ("body",), *((text,) if within else ()), names, *last), words
+        (moved[-1] if within else out).append((block, False))
+    for part in moved:
+        texts = [i for i, (_, is_text) in enumerate(out) if is_text]
+        at = texts[rng.integers(len(texts))] + 1
+        out[at:at] = part
+    return [block for block, _ in out], np.array([is_text for _, is_text in out], bool)
+
+
+def _is_text(path: tuple[tuple[str, ...], ...]) -> bool:
+    """Whether a block's own markup makes it part of the article."""
+    return any(n[0] in ARTICLE for n in path) and not any(FURNITURE.intersection(n) for n in path)
 
 
 def fit(pages: DataFrame, sample: int = 600) -> BlockLabeller:
@@ -252,11 +265,15 @@ def fit(pages: DataFrame, sample: int = 600) -> BlockLabeller:
     rng = np.random.default_rng(9)
     for r in pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").orderBy("page_id", "html").toLocalIterator():
         blocks = leaf_blocks(r.html or "")
-        inside = np.array([any(n[0] in ARTICLE for n in path) for path, _ in blocks], bool)
-        if inside.any() and len(blocks) <= LONGEST_EXAMPLE:
-            for page, label in ((blocks, inside), _renamed(blocks, inside, rng)):
-                examples.append(block_vectors(page))
-                labels.append(label)
+        inside = np.array([_is_text(path) for path, _ in blocks], bool)
+        if not inside.any():
+            continue
+        for page, label in ((blocks, inside), _renamed(blocks, inside, rng)):
+            vectors = block_vectors(page)
+            # A long page is learned from piece by piece.
+            for at in range(0, len(label), EXAMPLE_BLOCKS):
+                examples.append(vectors[at : at + EXAMPLE_BLOCKS])
+                labels.append(label[at : at + EXAMPLE_BLOCKS])
     return _train(examples, labels) if examples else BlockLabeller(())
 
 

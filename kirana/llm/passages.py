@@ -11,6 +11,9 @@ prefixes are then extended word by word to both sides.  Every repeated passage
 of PREFIX + CONTEXT words or more begins with a kept position close enough
 to find its first word, and ends with one close enough to find its last.
 
+A prefix that very many suffixes share is sorted a second time by Spark, by the
+words before it, since its suffixes don't fit into one task's memory together.
+
 Suffixes that already meet an equal one within their Arrow batch are merged
 before the shuffle, so a passage that a third of all documents share reaches
 the sort a few times a batch and not once a document.
@@ -22,10 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.words import SPACES, mix, run_hashes, split_table, text_chunks, word_spans
+from kirana.session import ensure_checkpoint_dir
 
 PREFIX, CONTEXT = 34, 16
 GROUP = 4
@@ -132,16 +137,26 @@ def _neighbour_spans(key: np.ndarray, doc: np.ndarray, at: np.ndarray, context:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _compare_neighbours(shortest: int):
+def _contexts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("context").to_pylist()), np.uint16).reshape(-1, 2 * CONTEXT)
+
+
+def _compare_neighbours(shortest: int, long_run: int):
+    """Task function over suffixes sorted by key and following words.
+
+    It returns passages, as rows whose ``until`` is not 0, and the suffixes of
+    every key that more than ``long_run`` of them share.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, long_key = None, None
         for batch in batches:
-            known = batch.column("until").to_numpy() > 0
-            if known.any():
-                done = batch.filter(pa.array(known))
-                yield pa.RecordBatch.from_arrays([done.column(c) for c in ("doc_id", "at", "until")], ["doc_id", "at", "until"])
-            key, doc, at = (batch.column(c).to_numpy()[~known] for c in ("key", "doc_id", "at"))
-            context = np.frombuffer(b"".join(batch.column("context").filter(pa.array(~known)).to_pylist()), np.uint16).reshape(-1, 2 * CONTEXT)
+            known = pa.array(batch.column("until").to_numpy() > 0)
+            yield batch.filter(known)
+            batch = batch.filter(pc.invert(known))
+            key, doc, at, context = *(batch.column(c).to_numpy() for c in ("key", "doc_id", "at")), _contexts(batch)
+            more = key == long_key
+            yield _rows(key[more], context[more], doc[more], at[more], np.zeros(more.sum(), np.int32))
             if held:
                 key, doc, at, context = (np.concatenate(x) for x in zip(held, (key, doc, at, context)))
             if not len(key):
@@ -152,19 +167,46 @@ def _compare_neighbours(shortest: int):
             before = np.ascontiguousarray(context[several, CONTEXT:]).view(f"S{2 * CONTEXT}").ravel()
             # Sorted by what follows, neighbours agree longest to the right; sorted by what precedes, to the left.
             for order in (several, several[np.lexsort([at[several], doc[several], before, key[several]])]):
-                d, a, u = _neighbour_spans(key[order], doc[order], at[order], context[order], shortest)
-                yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(a, pa.int32()), pa.array(u, pa.int32())], ["doc_id", "at", "until"])
-            # The last key may go on in the next batch.  Of a very long run, its last two documents are enough.
+                yield _spans(*_neighbour_spans(key[order], doc[order], at[order], context[order], shortest))
+            # The last key may go on in the next batch.
             keep = int(np.searchsorted(key, key[-1]))
-            if len(key) - keep > LONG_RUN:
-                turns = np.flatnonzero(doc[1:] != doc[:-1])
-                keep = int(turns[-2]) + 1 if len(turns) > 1 else keep
+            if len(key) - keep > long_run:
+                if key[-1] != long_key:
+                    long_key = key[-1]
+                    yield _rows(key[keep:], context[keep:], doc[keep:], at[keep:], np.zeros(len(key) - keep, np.int32))
+                keep = _last_documents(doc, keep)
             held = key[keep:], doc[keep:], at[keep:], context[keep:]
 
     return run
 
 
-def repeated_passages(documents: DataFrame, shortest: int = PREFIX + CONTEXT) -> DataFrame:
+def _spans(doc: np.ndarray, at: np.ndarray, until: np.ndarray) -> pa.RecordBatch:
+    return _rows(doc, np.zeros((len(doc), 2 * CONTEXT), np.uint16), doc, at, until)
+
+
+def _last_documents(doc: np.ndarray, keep: int) -> int:
+    """Where the last two documents begin, ``keep`` at the earliest."""
+    turns = np.flatnonzero(doc[keep + 1 :] != doc[keep:-1]) + keep + 1
+    return int(turns[-2]) if len(turns) > 1 else keep
+
+
+def _compare_preceding(shortest: int):
+    """Task function over suffixes sorted by key and preceding words, of which it holds two documents' at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = *(batch.column(c).to_numpy() for c in ("key", "doc_id", "at")), _contexts(batch)
+            key, doc, at, context = (np.concatenate(x) for x in zip(held, rows)) if held else rows
+            if len(key):
+                yield _spans(*_neighbour_spans(key, doc, at, context, shortest))
+                keep = _last_documents(doc, 0)
+                held = key[keep:], doc[keep:], at[keep:], context[keep:]
+
+    return run
+
+
+def repeated_passages(documents: DataFrame, shortest: int = PREFIX + CONTEXT, long_run: int = LONG_RUN) -> DataFrame:
     """``doc_id``, ``start_word``, ``end_word`` and ``n_words`` of each passage that another document has, too.
 
     Words are runs of anything but ASCII white space; ``end_word`` is
@@ -177,7 +219,13 @@ def repeated_passages(documents: DataFrame, shortest: int = PREFIX + CONTEXT) ->
         raise ValueError(f"passages have {PREFIX + CONTEXT} words or more")
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     sorted_suffixes = texts.mapInArrow(_local_suffixes, SCHEMA).repartition("key").sortWithinPartitions("key", "context", "doc_id", "at")
-    found = sorted_suffixes.mapInArrow(_compare_neighbours(shortest), "doc_id long, at int, until int")
+    ensure_checkpoint_dir(documents.sparkSession)
+    first = sorted_suffixes.mapInArrow(_compare_neighbours(shortest, long_run), SCHEMA).checkpoint()
+    # Two equal preceding words or more bring suffixes together that the first sort left apart.
+    preceding = F.substring("context", 2 * CONTEXT + 1, 2 * CONTEXT)
+    again = first.where("until = 0").repartition("key", F.substring(preceding, 1, 4)).sortWithinPartitions("key", preceding, "doc_id", "at")
+    spans = first.where("until > 0").unionByName(again.mapInArrow(_compare_preceding(shortest), SCHEMA))
+    found = spans.select("doc_id", "at", "until")
     by_start = Window.partitionBy("doc_id").orderBy("at", "until")
     reach = F.max("until").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     islands = found.distinct().withColumn("new", F.when(F.col("at") <= reach, 0).otherwise(1)).withColumn("island", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
