@@ -182,29 +182,22 @@ def price_orders(lines: DataFrame, products: DataFrame, stores: DataFrame, seed:
     return priced.select("store_id", "order_date", "line", "product_id", "quantity", total.alias("total_value"), *extra)
 
 
-def cap_by_day(orders: DataFrame, limit, already: int = 0, weight: str | None = None) -> DataFrame:
+def cap_by_day(orders: DataFrame, limit: int | None = None, already: int = 0, weight: str | None = None) -> DataFrame:
     """Keep whole days while the count of orders on earlier days is below ``limit``.
 
-    ``limit`` is an int or a one-row DataFrame with a ``limit`` column;
-    ``already`` counts orders kept before the first day of ``orders``;
-    ``weight`` names a column holding how many orders each row stands for
-    (for capping a calendar of store-days before lines exist).  Only per-day
-    counts (one row per date) are windowed.
+    Without ``limit``, that is half the number of orders, rounded down, which
+    the counts per day add up to.  ``already`` counts orders kept before the
+    first day of ``orders``; ``weight`` names a column holding how many orders
+    each row stands for (for capping a calendar of store-days before lines
+    exist).  Only per-day counts (one row per date) are windowed.
     """
     n = F.sum(weight) if weight else F.count(F.lit(1))
     per_day = orders.groupBy("order_date").agg(n.alias("_n"))
     before = F.sum("_n").over(Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1))
-    days = per_day.select("order_date", (F.coalesce(before, F.lit(0)) + F.lit(already)).alias("_before"))
-    if isinstance(limit, DataFrame):
-        days = days.crossJoin(limit.select(F.col("limit").alias("_limit"))).where(F.col("_before") < F.col("_limit"))
-    else:
-        days = days.where(F.col("_before") < F.lit(int(limit)))
-    return orders.join(days.select("order_date"), "order_date", "left_semi").select(*orders.columns)
-
-
-def half_count_limit(orders: DataFrame) -> DataFrame:
-    """One-row ``limit`` = half the number of orders, rounded down."""
-    return orders.agg(F.floor(F.count(F.lit(1)) / 2).cast("long").alias("limit"))
+    most = F.floor(F.sum("_n").over(Window.partitionBy()) / 2) if limit is None else F.lit(int(limit))
+    days = per_day.select("order_date", (F.coalesce(before, F.lit(0)) + F.lit(already)).alias("_before"), most.alias("_most"))
+    kept = days.where(F.col("_before") < F.col("_most")).select("order_date")
+    return orders.join(kept, "order_date", "left_semi").select(*orders.columns)
 
 
 def assign_order_ids(orders: DataFrame, start: int = 1) -> DataFrame:

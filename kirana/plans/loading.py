@@ -224,8 +224,7 @@ def duplicate_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 def cap_by_day(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     """Valid orders capped at whole days; the default limit is half the valid orders."""
     d = Dataset(spark, folder)
-    o = valid_orders(d.store_orders, d.stores)
-    return facts.cap_by_day(o, facts.half_count_limit(o) if limit is None else limit)
+    return facts.cap_by_day(valid_orders(d.store_orders, d.stores), limit)
 
 
 def assign_order_ids(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:

@@ -131,7 +131,7 @@ def test_cap_keeps_whole_days(spark):
     o = orders_df(spark, [order(i * 1000 + j, day=d) for i, d in enumerate(days) for j in range(400)])
     assert facts.cap_by_day(o, 500).count() == 800
     assert facts.cap_by_day(o, 400).count() == 400
-    assert facts.cap_by_day(o, facts.half_count_limit(o)).count() == 800
+    assert facts.cap_by_day(o).count() == 800
 
 
 def test_ids_are_consecutive_under_any_partitioning(spark):
