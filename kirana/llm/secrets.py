@@ -12,6 +12,7 @@ log ratios, bounded by the alphabet.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,23 +29,32 @@ SAMPLE = 1_000
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array, all its values up to there joined by ``join`` (a sum, a maximum).
+
+    Each pass joins a value with the one that lies twice as far back as in the
+    pass before, so a long array takes few passes and no growing list.
+    """
+
+    def reach(seen: Column, power: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(seen, lambda value, i: F.when(i >= back, join(value, F.get(seen, i - back))).otherwise(value))
+
+    passes = lambda given: F.sequence(F.lit(0), F.ceil(F.log2(F.size(given) + 1)).cast("int"))
+    return F.flatten(F.transform(F.array(values), lambda given: F.aggregate(passes(given), given, reach)))
+
+
 def spans(text: Column, pattern: str, rank: int, kind: str, value: tuple[int, int] = (0, 1)) -> Column:
     """Spans of the pattern's matches, leftmost first and without overlap, in code points.
 
     The lengths of the matches and of what stands between them add up to their
-    places, in one pass.  ``value`` is a group and the least length it needs.
+    places.  ``value`` is a group and the least length it needs.
     """
     between, match, group = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(value[0]))
-    parts = F.arrays_zip(between.alias("gap"), match.alias("match"), group.alias("group"))
-
-    def add(seen: Column, part: Column) -> Column:
-        start = seen.at + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(part["group"]) >= value[1], F.concat(seen.found, F.array(span))).otherwise(seen.found).alias("found"))
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, add, lambda seen: seen.found)).otherwise(F.array().cast(SPANS))
+    ends = running(F.zip_with(between, match, lambda gap, m: F.length(gap) + F.coalesce(F.length(m), F.lit(0))), lambda a, b: a + b)
+    parts = F.filter(F.arrays_zip(match.alias("match"), group.alias("group"), ends.alias("end")), lambda p: F.length(p["group"]) >= value[1])
+    found = F.transform(parts, lambda p: F.struct((p["end"] - F.length(p["match"])).alias("start"), F.lit(rank).alias("rank"), p["end"].alias("end"), F.lit(kind).alias("kind"), p["match"].alias("value")))
+    return F.when(text.rlike(pattern), found.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def spelled(found: Column) -> Column:
@@ -52,9 +62,9 @@ def spelled(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
 
-def _pair(token: str, i: str) -> str:
-    """SQL for the number of the two characters at ``i``; pairs outside the alphabet share the numbers with 0."""
-    return f"(instr('{ALPHABET}', substring({token}, {i}, 1)) * {len(ALPHABET) + 1} + instr('{ALPHABET}', substring({token}, {i} + 1, 1)))"
+def _codes(token: str) -> str:
+    """SQL for a token's characters as numbers; characters outside the alphabet are 0."""
+    return f"transform(split({token}, ''), c -> instr('{ALPHABET}', c))"
 
 
 def transition_ratios(samples: DataFrame) -> list[float]:
@@ -64,7 +74,8 @@ def transition_ratios(samples: DataFrame) -> list[float]:
     by a tenth of a count, and rows count given the first character.
     """
     size = len(ALPHABET) + 1
-    pairs = samples.where("length(token) > 1 and random is not null").select("random", F.explode(F.expr(f"transform(sequence(1, length(token) - 1), i -> {_pair('token', 'i')})")).alias("pair"))
+    pairs = samples.where("length(token) > 1 and random is not null").select("random", F.expr(f"{_codes('token')} as codes"))
+    pairs = pairs.select("random", F.explode(F.expr(f"zip_with(slice(codes, 1, size(codes) - 1), slice(codes, 2, size(codes)), (a, b) -> a * {size} + b)")).alias("pair"))
     n = {False: [0.1] * size * size, True: [0.1] * size * size}
     for r in pairs.groupBy("random", "pair").count().collect():
         n[r.random][r.pair] += r["count"]
@@ -94,9 +105,26 @@ def find_secrets(documents: DataFrame, samples: DataFrame, threshold: float = 1.
     text = F.coalesce("text", F.lit(""))
     certain = F.concat(spans(text, ASSIGN, 0, "assign", (1, SHORTEST_VALUE)), spans(text, ACCESS, 1, "access"), spans(text, HEX, 2, "hex"))
     read = documents.select("doc_id", F.array_sort(certain).alias("base"), spans(text, TOKEN, 3, "random").alias("tokens"), ratios.alias("ratios"))
-    score = f"aggregate(sequence(1, t.end - t.start - 1), 0D, (s, i) -> s + ratios[{_pair('t.value', 'i')}]) / (t.end - t.start - 1)"
-    added = F.expr(f"filter(tokens, t -> not exists(base, b -> b.start < t.end and t.start < b.end) and {score} > {threshold})")
-    return read.select("doc_id", "base", F.array_sort(F.concat("base", added)).alias("found"))
+    # The state is the character before, none at first, and the sum so far.
+    add = f"(s, c) -> struct(c as before, s.total + if(s.before is null, 0D, ratios[s.before * {len(ALPHABET) + 1} + c]) as total)"
+    total = f"aggregate({_codes('t.value')}, struct(cast(null as int) as before, 0D as total), {add}, s -> s.total)"
+    likely = F.expr(f"filter(tokens, t -> {total} / (t.end - t.start - 1) > {threshold})")
+    return without_overlaps(read.select("doc_id", "base", likely.alias("likely")))
+
+
+def without_overlaps(read: DataFrame) -> DataFrame:
+    """``found``: the spans of ``base`` and those of ``likely`` that overlap none of them, in order.
+
+    A span overlaps one that begins before it if the furthest end so far lies
+    behind its start, and one that begins later if the next start lies before its end.
+    """
+    every = read.select("doc_id", "base", F.array_sort(F.concat("base", "likely")).alias("every"))
+    certain = lambda span: span["kind"] != "random"
+    furthest = running(F.transform("every", lambda s: F.when(certain(s), s["end"]).otherwise(0)), F.greatest)
+    following = F.reverse(running(F.reverse(F.transform("every", lambda s: F.when(certain(s), s["start"]).otherwise(2**31 - 1))), F.least))
+    parts = F.arrays_zip(F.col("every").alias("span"), furthest.alias("furthest"), following.alias("following"))
+    apart = F.filter(parts, lambda p: certain(p["span"]) | ((p["furthest"] <= p["span"]["start"]) & (p["following"] >= p["span"]["end"])))
+    return every.select("doc_id", "base", F.transform(apart, lambda p: p["span"]).alias("found"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

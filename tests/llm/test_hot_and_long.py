@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import time
 
 import numpy as np
 
-from kirana.llm import lines, pages, passages
+from kirana.llm import lines, pages, passages, secrets
 
 
 def test_passages_behind_a_prefix_that_many_suffixes_share(spark):
@@ -82,3 +83,27 @@ def test_long_pages_teach_too(spark):
     model = pages.fit(rows)
     kept = model.article_blocks([pages.block_vectors(pages.leaf_blocks(r.html)) for r in rows.take(5)])
     assert np.mean([k == [False] * 30 + [True] * 90 for k in map(list, kept)]) == 1
+
+
+def test_secret_scan_is_linear_in_a_text(spark):
+    """One random token of 600,000 characters, and a list of 6,000 file digests with a random name each; none is real."""
+    rnd = random.Random(4)
+    token = lambda n: "".join(rnd.choices(secrets.ALPHABET[:62], k=n))
+    digests = "\n".join(f"{hashlib.sha256(str(i).encode()).hexdigest()} {token(40)}" for i in range(6_000))
+    samples = spark.createDataFrame([(token(60), True) for _ in range(300)] + [(secrets.ALPHABET, False)] * 20, "token string, random boolean")
+    table = spark.createDataFrame([(1, f"é {token(600_000)} end"), (2, digests)], "doc_id long, text string")
+    begun = time.monotonic()
+    found = {r.doc_id: (r.base, r.found) for r in secrets.find_secrets(table, samples).collect()}
+    assert time.monotonic() - begun < 60
+    assert [(s.start, s.end) for s in found[1][1]] == [(2, 600_002)]
+    assert [(s.start, s.end) for s in found[2][0]] == [(106 * i, 106 * i + 64) for i in range(6_000)]
+    assert len(found[2][1]) == 12_000
+
+
+def test_random_tokens_that_touch_a_certain_secret_are_left_out(spark):
+    span = lambda start, end, kind: (start, {"assign": 0, "access": 1, "hex": 2, "random": 3}[kind], end, kind, "x")
+    certain = [span(0, 50, "assign"), span(10, 20, "hex"), span(100, 120, "hex")]
+    likely = [span(30, 40, "random"), span(50, 70, "random"), span(80, 101, "random"), span(120, 140, "random")]
+    read = spark.createDataFrame([(1, certain, likely), (2, [], likely), (3, certain, [])], f"doc_id long, base {secrets.SPANS}, likely {secrets.SPANS}")
+    found = {r.doc_id: [s.start for s in r.found] for r in secrets.without_overlaps(read).collect()}
+    assert found == {1: [0, 10, 50, 100, 120], 2: [30, 50, 80, 120], 3: [0, 10, 100]}
