@@ -90,7 +90,7 @@ def test_secret_scan_is_linear_in_a_text(spark):
     rnd = random.Random(4)
     token = lambda n: "".join(rnd.choices(secrets.ALPHABET[:62], k=n))
     digests = "\n".join(f"{hashlib.sha256(str(i).encode()).hexdigest()} {token(40)}" for i in range(6_000))
-    samples = spark.createDataFrame([(token(60), True) for _ in range(300)] + [(secrets.ALPHABET, False)] * 20, "token string, random boolean")
+    samples = spark.createDataFrame([(token(60), True) for _ in range(3_000)] + [(secrets.ALPHABET, False)] * 200, "token string, random boolean")
     table = spark.createDataFrame([(1, f"é {token(600_000)} end"), (2, digests)], "doc_id long, text string")
     begun = time.monotonic()
     found = {r.doc_id: (r.base, r.found) for r in secrets.find_secrets(table, samples).collect()}
