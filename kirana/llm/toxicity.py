@@ -6,8 +6,9 @@ an insult next to a group's name counts for more than either alone.
 
 Terms are the letter runs of a text in lower case, and their first bytes, so
 that inflected forms of a word share a term.  The training sample is bounded
-(``sample``).  Terms whose rate differs between the classes by chance only
-are left out of the model; the rest get a weight and a factor vector.
+(``sample``).  Terms that differ between the classes by chance only, alone and
+in every pair, are left out of the model; the rest get a weight and a factor
+vector.
 """
 
 from __future__ import annotations
@@ -61,20 +62,57 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logit, -40, 40)))
 
 
-def _separating_terms(term: np.ndarray, positive: np.ndarray, label: np.ndarray, most: int) -> np.ndarray:
-    """Terms whose share of documents differs between the classes by five standard errors."""
-    n1, n0 = max(1, label.sum()), max(1, (1 - label).sum())
-    size = 1 << TERM_BITS
-    on, off = np.bincount(term[positive], minlength=size), np.bincount(term[~positive], minlength=size)
+def _errors_apart(on: np.ndarray, off: np.ndarray, n1: int, n0: int) -> np.ndarray:
+    """By how many standard errors shares of ``on`` in n1 and ``off`` in n0 documents differ."""
     share = (on + off + 1) / (n1 + n0 + 2)
-    z = (on / n1 - off / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    z[on + off < 4] = 0
-    best = np.argsort(-np.abs(z), kind="stable")[:most]
-    return np.sort(best[np.abs(z[best]) >= 5])
+    apart = np.abs(on / n1 - off / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
+    return np.where(on + off < 4, 0, apart)
+
+
+def _separating_terms(row: np.ndarray, term: np.ndarray, label: np.ndarray, most: int) -> np.ndarray:
+    """Terms whose share of documents differs between the classes by five standard errors."""
+    size, positive = 1 << TERM_BITS, label[row] == 1
+    apart = _errors_apart(np.bincount(term[positive], minlength=size), np.bincount(term[~positive], minlength=size), label.sum(), (1 - label).sum())
+    best = np.argsort(-apart, kind="stable")[:most]
+    return np.sort(best[apart[best] >= 5])
+
+
+def _paired_terms(row: np.ndarray, term: np.ndarray, label: np.ndarray, alone: np.ndarray, most: int) -> np.ndarray:
+    """Terms that tell the classes apart only together with another such term.
+
+    Looks at all pairs of terms that stand in a fiftieth of either class and are
+    not in ``alone``.  There are millions of pairs, so they must differ by seven
+    standard errors.
+    """
+    size, positive = 1 << TERM_BITS, label[row] == 1
+    common = np.bincount(term[positive], minlength=size) >= max(4, label.sum() / 50)
+    common |= np.bincount(term[~positive], minlength=size) >= max(4, (1 - label).sum() / 50)
+    common[alone] = False
+    terms = np.flatnonzero(common)
+    x = _indicators(row, term, len(label), terms)
+    on, off = x[label == 1], x[label == 0]
+    apart = np.zeros(len(terms))
+    for part in np.array_split(np.arange(len(terms)), len(terms) // 512 + 1):
+        pairs = _errors_apart(on[:, part].T @ on, off[:, part].T @ off, len(on), len(off))
+        pairs[np.arange(len(part)), part] = 0
+        apart[part] = pairs.max(1, initial=0)
+    best = np.argsort(-apart, kind="stable")[:most]
+    return terms[best[apart[best] >= 7]]
+
+
+def _indicators(row: np.ndarray, term: np.ndarray, n: int, terms: np.ndarray) -> np.ndarray:
+    """A row for each of ``n`` documents and a column for each of the sorted ``terms``: 1 where it stands."""
+    place = np.full(1 << TERM_BITS, -1)
+    place[terms] = np.arange(len(terms))
+    known = place[term] >= 0
+    x = np.zeros((n, len(terms)), np.float32)
+    x[row[known], place[term[known]]] = 1
+    return x
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 12_000, rank: int = 4, most_terms: int = 1024, steps: int = 250) -> FactorizationMachine:
-    """Fit on at most ``sample`` labelled documents, with at most ``most_terms`` terms.
+    """Fit on at most ``sample`` labelled documents, with at most ``most_terms`` terms
+    that count alone and as many that count in pairs.
 
     Without a label of either class the model gives every text the same score:
     the share of positives seen, or 0 without any label.
@@ -98,12 +136,9 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample: i
     packed = table["terms"].to_pylist()
     row = np.repeat(np.arange(len(y)), [len(p) // 4 for p in packed])
     term = np.frombuffer(b"".join(packed), np.int32)
-    terms = _separating_terms(term, y[row] == 1, y, most_terms)
-    x = np.zeros((len(y), len(terms)), np.float32)
-    at = np.searchsorted(terms, term)
-    known = (at < len(terms)) & (terms[np.minimum(at, len(terms) - 1)] == term) if len(terms) else np.zeros(len(term), bool)
-    x[row[known], at[known]] = 1
-    return _descend(x, y.astype(np.float32), terms, rank, steps)
+    alone = _separating_terms(row, term, y, most_terms)
+    terms = np.sort(np.concatenate([alone, _paired_terms(row, term, y, alone, most_terms)]))
+    return _descend(_indicators(row, term, len(y), terms), y.astype(np.float32), terms, rank, steps)
 
 
 def _descend(x: np.ndarray, y: np.ndarray, terms: np.ndarray, rank: int, steps: int) -> FactorizationMachine:

@@ -45,6 +45,21 @@ def test_pairs_count_for_more_than_their_terms():
     assert ((model.scores(row, term, len(y)) > 0.5) == y).mean() > 0.95
 
 
+def test_fit_keeps_terms_that_count_only_as_a_pair(spark):
+    """Each of two made-up words is as common in toxic texts as in others; one without the other never is toxic."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(2_000):
+        first, second = map(bool, rng.random(2) < 0.5)
+        words = [*(f"filler{chr(97 + k)}" for k in rng.integers(0, 26, 8)), *["grumbu"] * first, *["wazzik"] * second]
+        rows.append((i, " ".join(rng.permutation(words)), int(first == second)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.score(table, toxicity.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))).collect()
+    truth = {r[0]: r[2] for r in rows}
+    unseen = [r for r in scores if zlib.crc32(str(r.doc_id).encode()) % 3 == 1]
+    assert np.mean([(r.score > 0.5) == truth[r.doc_id] for r in unseen]) > 0.95
+
+
 def test_one_class_only(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 0)], "doc_id long, quality int, toxic int")
