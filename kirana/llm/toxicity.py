@@ -89,10 +89,12 @@ def _paired_terms(row: np.ndarray, term: np.ndarray, label: np.ndarray, alone: n
     common |= np.bincount(term[~positive], minlength=size) >= max(4, (1 - label).sum() / 50)
     common[alone] = False
     terms = np.flatnonzero(common)
-    x = _indicators(row, term, len(label), terms)
-    on, off = x[label == 1], x[label == 0]
+    # With the positive documents first, both classes are slices of one table.
+    place = np.argsort(np.argsort(-label, kind="stable"), kind="stable").astype(np.int32)
+    x = _indicators(place[row], term, len(label), terms)
+    on, off = x[: label.sum()], x[label.sum() :]
     apart = np.zeros(len(terms))
-    for part in np.array_split(np.arange(len(terms)), len(terms) // 512 + 1):
+    for part in np.array_split(np.arange(len(terms)), len(terms) // 256 + 1):
         pairs = _errors_apart(on[:, part].T @ on, off[:, part].T @ off, len(on), len(off))
         pairs[np.arange(len(part)), part] = 0
         apart[part] = pairs.max(1, initial=0)
@@ -102,7 +104,7 @@ def _paired_terms(row: np.ndarray, term: np.ndarray, label: np.ndarray, alone: n
 
 def _indicators(row: np.ndarray, term: np.ndarray, n: int, terms: np.ndarray) -> np.ndarray:
     """A row for each of ``n`` documents and a column for each of the sorted ``terms``: 1 where it stands."""
-    place = np.full(1 << TERM_BITS, -1)
+    place = np.full(1 << TERM_BITS, -1, np.int32)
     place[terms] = np.arange(len(terms))
     known = place[term] >= 0
     x = np.zeros((n, len(terms)), np.float32)
@@ -134,7 +136,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample: i
         rate = float(np.clip(y.mean(), 1e-6, 1 - 1e-6)) if len(y) else 1e-6
         return FactorizationMachine(float(np.log(rate / (1 - rate))), np.zeros(0, np.int64), np.zeros(0), np.zeros((0, rank)))
     packed = table["terms"].to_pylist()
-    row = np.repeat(np.arange(len(y)), [len(p) // 4 for p in packed])
+    row = np.repeat(np.arange(len(y), dtype=np.int32), [len(p) // 4 for p in packed])
     term = np.frombuffer(b"".join(packed), np.int32)
     alone = _separating_terms(row, term, y, most_terms)
     terms = np.sort(np.concatenate([alone, _paired_terms(row, term, y, alone, most_terms)]))
