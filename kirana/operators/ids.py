@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.session import ensure_checkpoint_dir
+from kirana.session import ensure_checkpoint_dir, run_folder
 
 # Position inside a partition is the low 33 bits of monotonically_increasing_id.
 _LOW_BITS = (1 << 33) - 1
@@ -82,3 +82,21 @@ def number_rows(df: DataFrame, bucket: Column, part: Column, order_by: str, id_c
 def number_by_key(df: DataFrame, key: str, id_col: str, start: int = 0) -> DataFrame:
     """``number_rows`` in the order of a unique whole-number ``key``, in parts of 2^14 keys."""
     return number_rows(df, F.shiftright(key, 28), F.shiftright(key, 14), key, id_col, start)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new run folder and read back, so that Spark knows its size when it plans a join."""
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def differing_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand on rows that differ.
+
+    Only keys are shuffled, and whole rows just of keys found twice.  The result
+    is stored: it is usually small, and a join with it then moves no row of ``df``.
+    """
+    several = lambda rows: rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(key)
+    twice = stored(several(df.where(F.col(key).isNotNull())))
+    return stored(several(df.join(twice, key, "left_semi").distinct()))

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kirana.operators.ids import differing_keys
 from kirana.schema import CATEGORIES, CYCLE_DAYS, MAX_MULTIPLIER, STORE_TYPES, WINDOW_END, WINDOW_START
 
 PRODUCT_REQUIRED = [
@@ -142,18 +143,17 @@ def transaction_reasons(
     Reasons are ``date``, ``duplicate_id`` (the ``transaction_id`` is on
     another distinct row), ``order`` (not a valid order's id), ``quantity``
     and ``value``.  A NULL ``unit_price`` is allowed.
+
+    Whole rows are shuffled once, by ``order_id``: that brings equal rows
+    together as well as a row and its order.
     """
-    rows = transactions.distinct()
-    per_id = (
-        rows.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(F.count(F.lit(1)).alias("_id_rows"))
-    )
+    rows = transactions.repartition("order_id").distinct()
+    shared = differing_keys(transactions, "transaction_id").withColumn("_shared", F.lit(True))
     owners = valid.select("order_id", F.lit(True).alias("_owned"))
-    flagged = rows.join(per_id, "transaction_id", "left").join(owners, "order_id", "left")
+    flagged = rows.join(owners, "order_id", "left").join(shared, "transaction_id", "left")
     reasons = _reasons(
         ("date", _outside("date", start, end)),
-        ("duplicate_id", F.coalesce(F.col("_id_rows") > 1, F.col("transaction_id").isNull())),
+        ("duplicate_id", F.col("_shared").isNotNull() | F.col("transaction_id").isNull()),
         ("order", F.col("_owned").isNull()),
         ("quantity", F.coalesce(F.col("quantity") < 1, F.lit(True))),
         ("value", F.coalesce(F.col("value") <= 0, F.lit(True))),

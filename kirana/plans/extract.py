@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import rules
 from kirana.operators.base import valid_orders
+from kirana.operators.ids import stored
 from kirana.session import run_folder
 from kirana.sources import csv as csv_io
 from kirana.sources.tables import Dataset, table_path
@@ -42,7 +43,7 @@ def extract_dev_dataset(spark: SparkSession, folder: str, share: float = 0.05, s
     # An id used twice is refused, also if its other row belongs to another store.
     mine = d.order_transactions.join(orders, "order_id", "left_semi").select("transaction_id")
     sharing_ids = d.order_transactions.join(mine, "transaction_id", "left_semi")
-    transactions = written(accepted(rules.transaction_reasons(sharing_ids, orders)), "order_transactions")
+    transactions = written(accepted(rules.transaction_reasons(stored(sharing_ids), orders)), "order_transactions")
     for name, rows in {"products": products.drop("created_timestamp", "updated_timestamp"), "stores": stores, "transactions": transactions}.items():
         csv_io.write_csv(rows, f"{out}/csv/{name}")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import approx, facts, quality, rules, sales
 from kirana.operators.base import unique_products, valid_orders
+from kirana.operators.ids import stored
 from kirana.schema import PRODUCTS, TRANSACTIONS
 from kirana.session import ensure_checkpoint_dir, run_folder
 from kirana.sources import brand_rules as rules_io
@@ -115,7 +116,7 @@ def load_transactions(spark: SparkSession, folder: str, target: str | None = Non
     out = _target(spark, target, "transactions")
     d = Dataset(spark, folder)
     valid = valid_orders(d.store_orders, d.stores).select("order_id")
-    ok, bad = rules.split_accepted(rules.transaction_reasons(d.order_transactions, valid))
+    ok, bad = rules.split_accepted(stored(rules.transaction_reasons(d.order_transactions, valid)))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     ok.write.mode("overwrite").parquet(f"{out}/table")
     return spark.read.schema(TRANSACTIONS).parquet(f"{out}/table")

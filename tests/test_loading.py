@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from kirana.operators import sales
+from kirana.operators import rules, sales
 from kirana.operators.base import valid_orders
 from kirana.plans import building, loading, nightly
 from kirana.schema import TRANSACTIONS
@@ -142,3 +142,13 @@ def test_nightly_refresh_second_run_is_noop(spark, scratch):
     second = nightly.nightly_refresh(spark, table, batch, s, p, r, tx, work).collect()
     assert [tuple(x) for x in second] == [tuple(x) for x in first]
     assert spark.read.parquet(tx).count() == n_tx == 4
+
+
+def test_transactions_are_shuffled_once_to_be_judged(spark):
+    rows = [transaction(1, 1), transaction(1, 1), transaction(2, 1), transaction(2, 2), transaction(3, 9), transaction(None, 1), transaction(None, 1)]
+    judged = rules.transaction_reasons(transactions_df(spark, rows), orders_df(spark, [order(1), order(2)]))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    # One for the transactions and one for the ids of the orders.
+    assert plan.count("Exchange hashpartitioning") == 2
+    got = sorted((r.transaction_id or 0, r.order_id, r.reasons) for r in judged.collect())
+    assert got == [(0, 1, ["duplicate_id"]), (1, 1, []), (2, 1, ["duplicate_id"]), (2, 2, ["duplicate_id"]), (3, 9, ["order"])]
