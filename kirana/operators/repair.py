@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kirana.operators.ids import assign_ids
+from kirana.operators.ids import assign_ids, differing_keys, stored
 from kirana.schema import CATEGORIES
 
 
@@ -31,17 +31,33 @@ def repair_catalog(p: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def kept_transactions(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
-    """The first ``copies`` transactions of each order that equal it, with the right unit price."""
+def judged_transactions(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
+    """Transactions with an ``action`` if they stay, or else the ``reason`` for their removal.
+
+    The first ``copies`` transactions of each order that equal it stay, with
+    the right unit price.  Transactions are shuffled once, to their orders.
+    """
     facts = o.select("order_id", *[F.col(c).alias(f"_{c}") for c in ("store_id", "product_id", "order_date", "quantity", "total_value")])
     same = (F.col("store_id") == F.col("_store_id")) & (F.col("product_id") == F.col("_product_id")) & (F.col("date") == F.col("_order_date"))
     same &= (F.col("quantity") == F.col("_quantity")) & (F.col("value") == F.col("_total_value"))
-    matching = t.join(facts, "order_id").where(same).select(t.columns).dropDuplicates(["transaction_id"])
-    # Spark keeps only the first rows of each order before it shuffles them.
-    first = matching.withColumn("_n", F.row_number().over(Window.partitionBy("order_id").orderBy("transaction_id"))).where(F.col("_n") <= copies)
+    # An id that several orders' transactions carry stays with one of them.
+    shared = t.join(differing_keys(t, "transaction_id"), "transaction_id", "left_semi").join(facts, "order_id").where(same)
+    owners = stored(shared.groupBy("transaction_id").agg(F.min("order_id").alias("_owner")))
+    fits = F.coalesce(same & (F.col("order_id") == F.coalesce("_owner", "order_id")), F.lit(False))
+    joined = t.join(owners, "transaction_id", "left").join(facts, "order_id", "left").withColumn("_fits", fits)
+    inside = Window.partitionBy("order_id", "_fits").orderBy("transaction_id")
+    placed = joined.withColumns({"_n": F.dense_rank().over(inside), "_last": F.lag("transaction_id").over(inside)})
+    stays = F.col("_fits") & (F.col("_n") <= copies) & F.coalesce(F.col("_last") != F.col("transaction_id"), F.lit(True))
     price = F.round(F.col("value") / F.col("quantity"), 2).cast("decimal(10,2)")
-    action = F.when(F.col("unit_price").eqNullSafe(price), "kept").otherwise("corrected")
-    return first.withColumn("action", action).withColumn("unit_price", price).select(*t.columns, "action")
+    action = F.when(stays, F.when(F.col("unit_price").eqNullSafe(price), "kept").otherwise("corrected"))
+    reason = F.when(F.col("_store_id").isNull(), "no valid order").otherwise("differs from its order or is a surplus copy")
+    values = {"unit_price": F.when(stays, price).otherwise(F.col("unit_price"))}
+    return placed.select(*[values.get(c, F.col(c)).alias(c) for c in t.columns], action.alias("action"), F.when(~stays, reason).alias("reason"))
+
+
+def kept_transactions(o: DataFrame, t: DataFrame, copies: int = 2) -> DataFrame:
+    """The first ``copies`` transactions of each order that equal it, with the right unit price."""
+    return judged_transactions(o, t, copies).where("action IS NOT NULL").drop("reason")
 
 
 def added_transactions(o: DataFrame, kept: DataFrame, first_id: int, copies: int = 2) -> DataFrame:

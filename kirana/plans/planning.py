@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kirana.operators import assortment, repair, sales
 from kirana.operators.base import unique_products, valid_orders
+from kirana.operators.ids import stored
 from kirana.plans import building, loading
 from kirana.plans.reports import sales_inputs
 from kirana.session import run_folder
@@ -84,13 +85,11 @@ def repair_transactions(spark: SparkSession, folder: str, copies: int = 2, targe
     d = Dataset(spark, folder)
     out = target or run_folder(spark, "repaired_transactions")
     o, t = valid_orders(d.store_orders, d.stores), d.order_transactions
-    kept = _written(repair.kept_transactions(o, t, copies), f"{out}/kept")
+    judged = stored(repair.judged_transactions(o, t, copies))
+    kept = judged.where("action IS NOT NULL").drop("reason")
     last = t.agg(F.max("transaction_id")).first()[0] or 0
     table = _written(kept.unionByName(repair.added_transactions(o, kept, last + 1, copies)), f"{out}/table")
-    orders = o.select("order_id", F.lit(True).alias("_known"))
-    reason = F.when(F.col("_known"), "differs from its order or is a surplus copy").otherwise("no valid order")
-    removed = t.join(kept.select("transaction_id"), "transaction_id", "left_anti").join(orders, "order_id", "left")
-    removed.select(*t.columns, reason.alias("reason")).write.mode("overwrite").parquet(f"{out}/removed")
+    judged.where("action IS NULL").drop("action").write.mode("overwrite").parquet(f"{out}/removed")
     return table
 
 

@@ -76,6 +76,17 @@ def test_transaction_repair(spark):
     assert {r.action for r in repair.kept_transactions(o, whole).collect()} == {"kept"}
 
 
+def test_transactions_reach_their_orders_in_one_shuffle(spark):
+    o = orders_df(spark, [order(1), order(2)])
+    t = transactions_df(spark, [transaction(1, 1), transaction(1, 1), transaction(2, 1), transaction(3, 1), transaction(2, 2), transaction(4, 8)])
+    plan = repair.kept_transactions(o, t)._jdf.queryExecution().executedPlan().toString()
+    # One for the transactions and one for the orders.
+    assert plan.count("Exchange hashpartitioning") == 2
+    judged = repair.judged_transactions(o, t).collect()
+    assert sorted((r.transaction_id, r.order_id) for r in judged if r.action) == [(1, 1), (2, 1)]
+    assert sorted((r.transaction_id, r.reason[:7]) for r in judged if r.reason) == [(1, "differs"), (2, "differs"), (3, "differs"), (4, "no vali")]
+
+
 def test_forbidden_brands_stop_a_catalog_build(spark, data_dir, scratch):
     from kirana.sources.tables import Dataset
 
