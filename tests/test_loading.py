@@ -152,3 +152,20 @@ def test_transactions_are_shuffled_once_to_be_judged(spark):
     assert plan.count("Exchange hashpartitioning") == 2
     got = sorted((r.transaction_id or 0, r.order_id, r.reasons) for r in judged.collect())
     assert got == [(0, 1, ["duplicate_id"]), (1, 1, []), (2, 1, ["duplicate_id"]), (2, 2, ["duplicate_id"]), (3, 9, ["order"])]
+
+
+def _spoil(folder):
+    """Put an unreadable file, made up for the test, beside the folder's Parquet files."""
+    holding = [at for at, _, files in os.walk(folder) if any(f.endswith(".parquet") for f in files)]
+    assert len(holding) == 1
+    with open(f"{holding[0]}/part-99999.parquet", "w") as f:
+        f.write("not a Parquet file")
+
+
+def test_transaction_stream_reads_only_neighbouring_orders(spark, scratch):
+    s, sink = _stores(spark), f"{scratch}/sink"
+    tx_stream.add_transactions(orders_df(spark, [order(1)]), 0, s, sink)
+    _spoil(sink)
+    tx_stream.add_transactions(orders_df(spark, [order(10_000_000)]), 1, s, sink)
+    added = spark.read.parquet(*[at for at, _, files in os.walk(sink) if "part-99999.parquet" not in files and at != sink])
+    assert sorted(r.transaction_id for r in added.collect()) == [19_999_999, 20_000_000]
