@@ -1,20 +1,19 @@
 """Keep the daily order volume table current from order files arriving as a stream.
 
-Late lines and replayed copies change days that were already reported, and
-distinct counts per day cannot be updated incrementally from partial
-aggregates.  Each micro-batch therefore:
-
-1. keeps its valid lines once per ``order_id`` and appends the ones not seen
-   before to a month-partitioned table of unique orders (the anti join only
-   reads the months the batch touches, since copies of an order share its
-   date);
-2. recomputes the days the batch touches from that table; and
-3. writes a new version of the daily table (earlier days carried over,
-   touched days replaced) under ``daily/batch=N``.
-
-Readers take the newest version.  Every step is idempotent, so a batch that
-is replayed after a failure gives the same rows, and the checkpoint lets a
-restarted query resume where it stopped.
+Late lines and replayed copies change days that were already reported.  Each
+micro-batch therefore:
+
+1. keeps its valid lines once per ``order_id`` and writes the ones that no
+   earlier batch had under ``orders/batch=N``, laid out by blocks of order ids,
+   so that only the blocks a batch touches are looked up;
+2. adds these lines to the figures of their days: counts and sums, and bitmaps
+   of the stores and products, from which distinct counts stay exact without
+   reading earlier lines again (``figures/batch=N``); and
+3. writes a new version of the daily table under ``daily/batch=N``.
+
+Readers take the newest version.  A batch reads only what earlier batches wrote
+and replaces its own output, so one that is replayed after a failure gives the
+same rows, and the checkpoint lets a restarted query resume where it stopped.
 """
 
 from __future__ import annotations
@@ -24,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kirana.functions.measures import month_start
 from kirana.operators.base import order_rules
 from kirana.operators.sales import daily_volume_rows
-from kirana.sources import layout
+from kirana.schema import ORDERS
 from kirana.sources.tables import is_missing
-from kirana.streaming.transactions import order_stream
+from kirana.streaming.transactions import id_block, order_stream, touched_blocks
+
+SEEN = "order_id long, batch long, block long"
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -42,9 +42,8 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def latest_daily(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of the daily table (below batch ``before`` if given)."""
-    path = f"{root}/daily"
+def _latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest version under ``path`` (below batch ``before`` if given)."""
     if not _path_exists(spark, path):
         return None
     versions = spark.read.parquet(path)
@@ -56,50 +55,57 @@ def latest_daily(spark: SparkSession, root: str, before: int | None = None) -> D
     return versions.where(F.col("batch") == newest).drop("batch")
 
 
-def day_aggregates(orders: DataFrame) -> DataFrame:
-    """Per-day measures of the daily volume report from unique valid orders."""
-    g = orders.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("daily_orders"),
-        F.sum("total_value").alias("daily_revenue"),
-        F.count_distinct("store_id").alias("stores_ordering"),
-        F.count_distinct("product_id").alias("products_ordered"),
+def day_figures(orders: DataFrame) -> DataFrame:
+    """Figures of unique valid orders that can be added up: a row per day, kind of id and range of ids.
+
+    ``bits`` marks the ids of 32,768 neighbouring ones that occur.
+    """
+    ids = [F.struct(F.lit(key).alias("key"), F.col(key).cast("long").alias("id")) for key in ("store_id", "product_id")]
+    each = orders.select("order_date", "total_value", F.inline(F.array(*ids)))
+    return each.groupBy("order_date", "key", F.bitmap_bucket_number("id").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_value").alias("value"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"),
+    )
+
+
+def added_up(figures: DataFrame) -> DataFrame:
+    """One row for each day, kind and range of ids from the figures of several batches."""
+    return figures.groupBy("order_date", "key", "bucket").agg(
+        F.sum("lines").alias("lines"), F.sum("value").cast("decimal(22,2)").alias("value"), F.bitmap_or_agg("bits").alias("bits")
+    )
+
+
+def daily_rows(figures: DataFrame) -> DataFrame:
+    """The daily volume report's rows from added-up figures."""
+    of = lambda key, column: F.sum(F.when(F.col("key") == key, column))
+    days = figures.groupBy("order_date").agg(
+        of("store_id", F.col("lines")).alias("daily_orders"),
+        of("store_id", F.col("value")).cast("decimal(22,2)").alias("daily_revenue"),
+        of("store_id", F.bitmap_count("bits")).alias("stores_ordering"),
+        of("product_id", F.bitmap_count("bits")).alias("products_ordered"),
     )
-    return daily_volume_rows(g)
+    return daily_volume_rows(days)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch of valid order lines into the daily table under ``root``."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(["order_id"]).persist()
-    try:
-        _fold(spark, lines, batch_id, root)
-    finally:
-        lines.unpersist()
-
-
-def _fold(spark: SparkSession, lines: DataFrame, batch_id: int, root: str) -> None:
-    # The months a batch touches are bounded by the date window, so this list is small.
-    months = [r["m"] for r in lines.select(month_start("order_date").alias("m")).distinct().collect()]
-    if not months:
+    blocks = touched_blocks(batch)
+    if not blocks:
         return
-    seen_path = f"{root}/orders"
-    if _path_exists(spark, seen_path):
-        seen = layout.read_orders_by_month(spark, seen_path).where(F.col("order_month").isin(months))
-        fresh = lines.join(seen.select("order_id"), "order_id", "left_anti")
-    else:
-        fresh = lines
-    (
-        layout.with_order_month(fresh)
-        .write.mode("append")
-        .partitionBy("order_month")
-        .parquet(seen_path)
-    )
-    days = lines.select("order_date").distinct()
-    seen = layout.read_orders_by_month(spark, seen_path).where(F.col("order_month").isin(months))
-    touched = day_aggregates(seen.join(days, "order_date", "left_semi"))
-    previous = latest_daily(spark, root, before=batch_id)
-    daily = touched if previous is None else previous.join(days, "order_date", "left_anti").unionByName(touched)
-    daily.coalesce(1).write.mode("overwrite").parquet(f"{root}/daily/batch={batch_id}")
+    lines, path = batch.dropDuplicates(["order_id"]).withColumn("block", id_block()), f"{root}/orders"
+    if _path_exists(spark, path):
+        seen = spark.read.schema(SEEN).parquet(path).where((F.col("batch") < batch_id) & F.col("block").isin(blocks))
+        lines = lines.join(seen.select("order_id"), "order_id", "left_anti")
+    own = f"{path}/batch={batch_id}"
+    lines.hint("rebalance", "block").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("block").parquet(own)
+    figures, earlier = day_figures(spark.read.schema(ORDERS).parquet(own)), _latest(spark, f"{root}/figures", batch_id)
+    if earlier is not None:
+        figures = added_up(earlier.unionByName(figures))
+    figures.write.mode("overwrite").parquet(f"{root}/figures/batch={batch_id}")
+    current = spark.read.schema(figures.schema).parquet(f"{root}/figures/batch={batch_id}")
+    daily_rows(current).coalesce(1).write.mode("overwrite").parquet(f"{root}/daily/batch={batch_id}")
 
 
 def start_daily_volume_stream(
@@ -123,7 +129,7 @@ def start_daily_volume_stream(
 
 def read_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """The current daily volume table, ordered by date."""
-    current = latest_daily(spark, root)
+    current = _latest(spark, f"{root}/daily")
     if current is None:
         raise FileNotFoundError(f"no daily volume under {root}")
     return current.orderBy("order_date")

@@ -169,3 +169,14 @@ def test_transaction_stream_reads_only_neighbouring_orders(spark, scratch):
     tx_stream.add_transactions(orders_df(spark, [order(10_000_000)]), 1, s, sink)
     added = spark.read.parquet(*[at for at, _, files in os.walk(sink) if "part-99999.parquet" not in files and at != sink])
     assert sorted(r.transaction_id for r in added.collect()) == [19_999_999, 20_000_000]
+
+
+def test_daily_volume_stream_reads_only_neighbouring_orders(spark, scratch):
+    root = f"{scratch}/daily"
+    daily_stream.apply_batch(orders_df(spark, [order(1, 1, 1)]), 0, root)
+    _spoil(f"{root}/orders")
+    late = orders_df(spark, [order(10_000_000, 1, 2), order(10_000_000, 1, 2)])
+    for _ in range(2):
+        daily_stream.apply_batch(late, 1, root)
+        day = daily_stream.read_daily_volume(spark, root).first()
+        assert (day.daily_orders, day.stores_ordering, day.products_ordered) == (2, 1, 2)
