@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,17 +42,40 @@ def _orders_revenue_units(orders: str = "orders", revenue: str = "revenue", unit
     ]
 
 
-def product_store_totals(o: DataFrame, *keys: str) -> DataFrame:
-    """Revenue, units and order count per (product_id, store_id, *keys).
+def _totals(o: DataFrame, *keys: str) -> DataFrame:
+    """Revenue, units and order count per ``keys``, from order lines or from totals by finer keys."""
+    revenue, units, orders = ("_rev", "_qty", F.sum("_cnt")) if "_cnt" in o.columns else ("total_value", "quantity", F.count(F.lit(1)))
+    return o.groupBy(*keys).agg(F.sum(revenue).alias("_rev"), F.sum(units).alias("_qty"), orders.alias("_cnt"))
+
+
+def product_store_totals(o: DataFrame) -> DataFrame:
+    """Revenue, units and order count per (product_id, store_id).
 
     Reports with distinct counts over product attributes aggregate this
     first: the grouping runs on narrow keys, the product join then touches
     one row per pair instead of one per order line, and distinct counts of
-    stores and products stay exact.
+    stores and products stay exact.  Totals are returned as they are, so
+    that several reports can share one stored copy of them.
     """
-    return o.groupBy("product_id", "store_id", *keys).agg(
-        F.sum("total_value").alias("_rev"), F.sum("quantity").alias("_qty"), F.count(F.lit(1)).alias("_cnt")
-    )
+    return o if "_cnt" in o.columns else _totals(o, "product_id", "store_id")
+
+
+def _alike(*keys: str) -> Column:
+    """The least ``product_id`` of the catalog rows that are alike in ``keys``.
+
+    Facts are grouped and counted by this number, and the texts that it stands
+    for are attached to the few groups, not shuffled with every fact.
+    """
+    return F.min("product_id").over(Window.partitionBy(*keys))
+
+
+def _alike_unless_null(key: str) -> Column:
+    return F.when(F.col(key).isNotNull(), _alike(key))
+
+
+def _with_texts(g: DataFrame, p: DataFrame, *keys: str) -> DataFrame:
+    """Attach the texts that the ``_group`` number of ``_alike`` stands for."""
+    return g.join(p.select(F.col("product_id").alias("_group"), *keys), "_group")
 
 
 def _pair_sums(revenue: str, units: str, orders: str) -> list:
@@ -98,13 +121,14 @@ SKU_KEYS = ["sku", "sku_code", "brand", "sub_brand", "category", "sub_category",
 
 def top_skus(o: DataFrame, p: DataFrame, n: int = 100) -> DataFrame:
     """The n SKUs with the highest revenue, grouped by their descriptive attributes."""
+    skus = p.select("product_id", _alike(*SKU_KEYS).alias("_group"))
     g = (
-        with_products(product_store_totals(o), p, *SKU_KEYS)
-        .groupBy(*SKU_KEYS)
+        with_products(product_store_totals(o), skus, "_group")
+        .groupBy("_group")
         .agg(*_pair_sums("revenue", "units_sold", "order_count"), F.count_distinct("store_id").alias("store_penetration"))
     )
     return (
-        g.select(
+        _with_texts(g, p, *SKU_KEYS).select(
             *SKU_KEYS,
             "revenue",
             "units_sold",
@@ -163,11 +187,14 @@ FAMILY_KEYS = ["psku", "psku_code", "category", "brand", "sub_brand"]
 
 def family_performance(o: DataFrame, p: DataFrame, n: int = 200) -> DataFrame:
     """Product families ranked by revenue; only SKUs that sold count."""
+    families = p.select(
+        "product_id", "unit_price", _alike(*FAMILY_KEYS).alias("_group"), _alike_unless_null("sku_code").alias("_sku")
+    )
     g = (
-        with_products(product_store_totals(o), p, *FAMILY_KEYS, "sku_code", "unit_price")
-        .groupBy(*FAMILY_KEYS)
+        with_products(product_store_totals(o), families, "_group", "_sku", "unit_price")
+        .groupBy("_group")
         .agg(
-            F.count_distinct("sku_code").alias("sku_count"),
+            F.count_distinct("_sku").alias("sku_count"),
             *_pair_sums("total_revenue", "total_quantity", "order_count"),
             F.count_distinct("store_id").alias("store_penetration"),
             F.min("unit_price").alias("min_sku_price"),
@@ -175,7 +202,7 @@ def family_performance(o: DataFrame, p: DataFrame, n: int = 200) -> DataFrame:
         )
     )
     return (
-        g.select(
+        _with_texts(g, p, *FAMILY_KEYS).select(
             *FAMILY_KEYS,
             "sku_count",
             "total_quantity",
@@ -193,17 +220,23 @@ def family_performance(o: DataFrame, p: DataFrame, n: int = 200) -> DataFrame:
 
 def brand_category_performance(o: DataFrame, p: DataFrame) -> DataFrame:
     """Revenue, units, orders, sold families and SKUs and store reach per brand and category."""
+    brands = p.select(
+        "product_id",
+        _alike("brand", "category").alias("_group"),
+        _alike_unless_null("psku_code").alias("_psku"),
+        _alike_unless_null("sku_code").alias("_sku"),
+    )
     g = (
-        with_products(product_store_totals(o), p, "brand", "category", "psku_code", "sku_code")
-        .groupBy("brand", "category")
+        with_products(product_store_totals(o), brands, "_group", "_psku", "_sku")
+        .groupBy("_group")
         .agg(
-            F.count_distinct("psku_code").alias("psku_count"),
-            F.count_distinct("sku_code").alias("sku_count"),
+            F.count_distinct("_psku").alias("psku_count"),
+            F.count_distinct("_sku").alias("sku_count"),
             *_pair_sums("revenue", "units", "orders"),
             F.count_distinct("store_id").alias("store_reach"),
         )
     )
-    return g.select(
+    return _with_texts(g, p, "brand", "category").select(
         "brand",
         "category",
         "psku_count",
@@ -247,8 +280,11 @@ def select_quantiles(lines: DataFrame, keys: Sequence[str], value: str, quantile
     give the values at ranks ``q x (n - 1)``, between which a percentile is
     interpolated.
     """
-    inside = F.exists("_brackets", lambda b: F.col(value).between(b["low"], b["high"]))
-    below = F.array_max(F.filter(F.transform("_brackets", lambda b: b["high"]), lambda high: high < F.col(value)))
+    # A small group has one bracket, so the others are NULL there.
+    brackets = [F.get("_brackets", F.lit(i)) for i in range(len(quantiles))]
+    among = reduce(or_, [F.col(value).between(b["low"], b["high"]) for b in brackets])
+    inside = F.when(F.col(value).isNotNull(), F.coalesce(among, F.lit(False)))
+    below = F.array_max(F.array(*[F.when(b["high"] < F.col(value), b["high"]) for b in brackets]))
     cells = lines.groupBy(*keys, "_n", F.when(inside, F.col(value)).otherwise(below).alias("_value"), (~inside).alias("_between")).agg(
         F.count(F.lit(1)).alias("_c"), *sums
     )
@@ -330,9 +366,9 @@ def quarterly_sales(o: DataFrame) -> DataFrame:
 
 def category_penetration(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
     """Per format and category: reach, units, revenue and share of the format's revenue."""
-    pairs = product_store_totals(with_stores(o, s, "store_type"), "store_type")
+    sold = _totals(with_stores(o, s, "store_type"), "store_type", "product_id")
     g = (
-        with_products(pairs, p, "category", "psku_code")
+        with_products(sold, p, "category", "psku_code")
         .groupBy("store_type", "category")
         .agg(
             F.count_distinct("product_id").alias("unique_products"),
@@ -443,11 +479,8 @@ def store_ranking(o: DataFrame, s: DataFrame, n: int = 500) -> DataFrame:
     joined, so the join touches one row per store.  Ranks are computed over
     all stores before the top n are kept.
     """
-    per_store = o.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("total_value").alias("total_revenue"),
-        F.sum("quantity").cast("bigint").alias("total_units"),
-        F.count_distinct("product_id").alias("unique_products_ordered"),
+    per_store = product_store_totals(o).groupBy("store_id").agg(
+        *_pair_sums("total_revenue", "total_units", "total_orders"), F.count("product_id").alias("unique_products_ordered")
     )
     g = per_store.join(s.select("store_id", *STORE_ATTRS), "store_id")
     by_type = Window.partitionBy("store_type")
@@ -517,15 +550,15 @@ def product_velocity(o: DataFrame, p: DataFrame, min_orders: int = 10, n: int =
 
 def regional_performance(o: DataFrame, s: DataFrame, p: DataFrame) -> DataFrame:
     """Sales by region and state, with ordering stores and revenue per store."""
-    pairs = product_store_totals(with_stores(o, s, "region", "state"), "region", "state")
+    brands = p.select("product_id", _alike_unless_null("brand").alias("_brand"))
     g = (
-        with_products(pairs, p, "brand")
+        with_products(with_stores(product_store_totals(o), s, "region", "state"), brands, "_brand")
         .groupBy("region", "state")
         .agg(
             F.count_distinct("store_id").alias("store_count"),
             *_pair_sums("total_revenue", "total_units", "total_orders"),
             F.count_distinct("product_id").alias("unique_products"),
-            F.count_distinct("brand").alias("unique_brands"),
+            F.count_distinct("_brand").alias("unique_brands"),
         )
     )
     return g.select(
@@ -651,15 +684,8 @@ def top_products_per_type(o: DataFrame, s: DataFrame, p: DataFrame, k: int = 20)
     the shuffle, so only each task's top rows per format are exchanged.
     """
     keys = ["store_type", "brand", "psku", "sku"]
-    g = (
-        with_products(with_stores(o, s, "store_type"), p, "brand", "psku", "sku")
-        .groupBy(*keys)
-        .agg(
-            F.sum("total_value").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("units_sold"),
-            F.count(F.lit(1)).alias("order_count"),
-        )
-    )
+    sold = _totals(with_stores(o, s, "store_type"), "store_type", "product_id")
+    g = with_products(sold, p, "brand", "psku", "sku").groupBy(*keys).agg(*_pair_sums("revenue", "units_sold", "order_count"))
     rank = F.rank().over(Window.partitionBy("store_type").orderBy(F.desc("revenue")))
     return (
         g.select("*", rank.cast("int").alias("revenue_rank"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,32 +95,40 @@ def repair_transactions(spark: SparkSession, folder: str, copies: int = 2, targe
 
 
 def load_orders_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the orders once, write every sales report over the loaded table, and sum them up."""
+    """Load the orders once, write every sales report over the loaded table, and sum them up.
+
+    Reports by product and store share one stored copy of the loaded table's
+    totals.  Some reports are written at a time, so that one's last tasks and
+    small final steps leave no cores idle.
+    """
     out = target or run_folder(spark, "loaded_reports")
     d = Dataset(spark, folder)
-    s, p = d.stores, unique_products(d.products)
+    s, p = d.stores, stored(unique_products(d.products))
     o = loading.load_orders_table(spark, d.store_orders, s, f"{out}/orders")
+    totals = stored(sales.product_store_totals(o))
     reports = {
         "sales_by_store_type": sales.sales_by_store_type(o, s),
-        "top_skus": sales.top_skus(o, p),
+        "top_skus": sales.top_skus(totals, p),
         "monthly_trend": sales.monthly_trend(o),
         "order_value_by_type_category": sales.order_value_by_type_category(o, s, p),
-        "family_performance": sales.family_performance(o, p),
-        "brand_category_performance": sales.brand_category_performance(o, p),
+        "family_performance": sales.family_performance(totals, p),
+        "brand_category_performance": sales.brand_category_performance(totals, p),
         "format_comparison": sales.format_comparison(o, s),
         "quarterly_sales": sales.quarterly_sales(o),
-        "category_penetration": sales.category_penetration(o, s, p),
+        "category_penetration": sales.category_penetration(totals, s, p),
         "brand_market_share": sales.brand_market_share(o, p),
         "daily_volume": sales.daily_volume(o),
-        "store_ranking": sales.store_ranking(o, s),
+        "store_ranking": sales.store_ranking(totals, s),
         "product_velocity": sales.product_velocity(o, p),
-        "regional_performance": sales.regional_performance(o, s, p),
+        "regional_performance": sales.regional_performance(totals, s, p),
         "category_growth": sales.category_growth(o, p),
         "price_segments": sales.price_segments(o),
         "category_affinity": sales.category_affinity(o, p),
-        "top_products_per_type": sales.top_products_per_type(o, s, p),
+        "top_products_per_type": sales.top_products_per_type(totals, s, p),
     }
-    rows = [_summary(name, _written(df, f"{out}/reports/{name}")) for name, df in reports.items()]
+    with ThreadPoolExecutor(4) as together:
+        written = together.map(lambda name: _written(reports[name], f"{out}/reports/{name}"), reports)
+        rows = [_summary(name, df) for name, df in zip(reports, written)]
     return reduce(DataFrame.unionByName, rows).withColumnRenamed("name", "report")
 
 
